@@ -182,7 +182,7 @@ def wallet_features(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER, ap
     joined = (summary.join(_action_summary(tx), "wallet")
               .join(_reserve_summary(tx), "wallet", "left")
               .join(_daily_summary(tx), "wallet"))
-    if not approx_medians:
+    if not approx_medians and not ordering.hot_groups(tx, "wallet", order_cols[0], hot_rows).isEmpty():
         hot = helpers.filter(F.col(ordering.HOT))
         med_amount = ordering.medians(hot.select("wallet", "amount"), ["wallet"], "amount", "_hot_median_amount")
         med_gap = ordering.medians(hot.select("wallet", "gap_s").filter(F.col("gap_s").isNotNull()),

@@ -10,20 +10,19 @@ hot groups instead:
   row is a pure function of the data, so any re-evaluation of the plan, such as after an executor
   is lost, assigns the same chunks.
 * `positions` ranks values inside groups of any size by range-partitioning on (group, value) and
-  adding per-chunk row counts of earlier chunks. The chunked rows are persisted once, so every
-  branch of the plan sees the same chunk ids.
+  adding per-chunk row counts of earlier chunks. The narrow chunked rows are checkpointed once
+  to the shared checkpoint folder, so every branch of the plan reads the same chunk ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.timestamps import seconds_between
-from ledgerscore.session import shuffle_partitions
+from ledgerscore.session import ensure_checkpoint_dir, shuffle_partitions
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -110,10 +109,14 @@ def positions(df: DataFrame, keys: Sequence[str], value: str, num_partitions: in
     The rank is the row's position inside its range chunk plus the rows of the same group in
     earlier chunks; the per-chunk counts form a table of at most one row per group and chunk.
     """
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    # Range bounds are sampled per evaluation, so the chunk ids are fixed by a reliable
+    # checkpoint before the two branches below read them.
     chunked = (df.select(*keys, value).repartitionByRange(n, *keys, value)
                .withColumn(CHUNK, F.spark_partition_id())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .checkpoint(eager=True))
     w = Window.partitionBy(*keys, CHUNK).orderBy(value)
     local = chunked.withColumn("_local", F.row_number().over(w) - 1)
     counts = chunked.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -159,3 +162,13 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str
 def medians(df: DataFrame, keys: Sequence[str], value: str, name: str, num_partitions: int | None = None) -> DataFrame:
     """Exact median per group of any size: the middle value, or the mean of the two middle values."""
     return quantiles(df, keys, value, {name: 0.5}, num_partitions)
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a single-row frame (such as global statistics) to every row of df.
+
+    The single row is broadcast and matched on a constant key, so df is never shuffled.
+    """
+    return (df.withColumn("_one", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
+            .drop("_one"))
