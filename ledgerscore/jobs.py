@@ -18,7 +18,8 @@ from ledgerscore.operators import normalize, report, rules, scaling
 from ledgerscore.plans import scoring
 from ledgerscore.session import work_dir
 from ledgerscore.sources import results
-from ledgerscore.sources.tables import read_protocol_txns
+from ledgerscore.sources import indexer, json_drops
+from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
 
 # ---------------------------------------------------------------- loading and cleaning
 
@@ -310,3 +311,59 @@ def final_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("high_score_behavior.count"), F.lit(0)).cast("bigint").alias("high_count"),
         F.col("score_distribution").alias("band_counts"),
     )
+
+
+# ---------------------------------------------------------------- the second indexer
+
+
+def text_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's event-time text parsed into zone-less UTC timestamps."""
+    return indexer.text_timestamps(read_indexer_rows(spark, data_dir))
+
+
+def alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export mapped onto canonical transactions by column aliases and cleaned."""
+    return indexer.clean_indexer_rows(read_indexer_rows(spark, data_dir))
+
+
+def indexer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's wallets ranked by model-free score; ranking also written as CSV."""
+    tx = normalize.require_rows(alias_resolution(spark, data_dir))
+    ranking = scoring.model_free(scoring.compute_features(tx)).ranking()
+    results.write_ranking_csv(ranking, os.path.join(work_dir(spark, "indexer_ranking"), "wallet_scores.csv"))
+    return ranking
+
+
+# ---------------------------------------------------------------- received JSON files
+
+
+def json_envelope_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope form and record count per received file; rejected files also written aside."""
+    drops = read_json_drops(spark, data_dir)
+    path = os.path.join(work_dir(spark, "json_rejected"), "rejected_files")
+    results.write_table(json_drops.rejected_files(drops), path)
+    return json_drops.envelope_scan(drops)
+
+
+def json_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical transactions of every readable file, each file resolved on its own."""
+    return json_drops.json_transactions(read_json_drops(spark, data_dir))
+
+
+def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: form, records read, rows kept and removed."""
+    return json_drops.file_audit(read_json_drops(spark, data_dir))
+
+
+def score_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scoring run over the received files; rejected files listed in a side table."""
+    drops = read_json_drops(spark, data_dir)
+    base = work_dir(spark, "score_json_drops")
+    results.write_table(json_drops.rejected_files(drops), os.path.join(base, "rejected_files"))
+    tx = normalize.require_rows(json_drops.json_transactions(drops))
+    feats = scoring.compute_features(tx, order_cols=("ts", "file_id", "position"))
+    run = scoring.final_scores(feats)
+    run = scoring.ScoringResult(run.features, run.scores.persist(), run.model)
+    results.write_ranking_csv(run.ranking(), os.path.join(base, "wallet_scores.csv"))
+    results.write_analysis_json(run.analysis(), os.path.join(base, "analysis.json"))
+    return run.ranking()

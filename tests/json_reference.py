@@ -1,0 +1,116 @@
+"""A plain-Python statement of the JSON-drop record rules, used to check the Spark version."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+
+ALIASES = {
+    "wallet": ["address", "wallet", "account", "from", "to", "userAddress"],
+    "action": ["type", "event", "method", "function", "eventName"],
+    "reserve": ["token", "asset", "symbol", "currency", "reserveAddress"],
+    "amount": ["value", "amount_usd", "amount_wei", "volume", "size"],
+    "ts": ["time", "block_time", "date", "created_at", "blockTime"],
+}
+DIRECT = {"wallet": ["userWallet", "user"], "action": ["action"], "reserve": ["reserve"],
+          "amount": ["amount"], "ts": ["timestamp"]}
+_DT = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?", re.ASCII)
+
+
+def amount(raw):
+    if raw is None:
+        return 0.0
+    kept = "".join(c for c in str(raw) if c in "0123456789.")
+    if not re.fullmatch(r"[0-9]*\.?[0-9]*", kept, re.ASCII) or not re.search(r"[0-9]", kept):
+        return 0.0
+    return float(kept) / 1e18
+
+
+def text_time(raw):
+    if raw is None:
+        return None
+    t = str(raw).strip(" \t\n\r\f\v")
+    if re.fullmatch(r"-?[0-9]+", t, re.ASCII):
+        v = int(t)
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v) if abs(v) <= 9223372036 else None
+    m = _DT.fullmatch(t)
+    if not m:
+        return None
+    h, mi, s = (int(m[4]), int(m[5]), int(m[6])) if m[4] else (0, 0, 0)
+    us = int((m[7][1:] + "000000")[:6]) if m[7] else 0
+    try:
+        w = dt.datetime(int(m[1]), int(m[2]), int(m[3]), h, mi, s, us)
+    except ValueError:
+        return None
+    z = m[8]
+    if z and z != "Z":
+        sign = -1 if z[0] == "-" else 1
+        w -= sign * dt.timedelta(hours=int(z[1:3]), minutes=int(z[4:6]))
+    return w
+
+
+def file_records(body):
+    try:
+        j = json.loads(body)
+    except ValueError:
+        return None
+    if isinstance(j, list):
+        return j
+    if isinstance(j, dict):
+        for k in ("transactions", "data"):
+            if k in j:
+                return j[k] if isinstance(j[k], list) else []
+        for v in j.values():
+            if isinstance(v, list):
+                return v
+        return [j]
+    return None
+
+
+def _scalar_text(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"))
+    return str(v)
+
+
+def transactions(file_id, body, as_of):
+    """Kept (file_id, position, wallet, action, reserve, amount, ts) rows of one file."""
+    recs = file_records(body)
+    if not recs:
+        return []
+    fields = []
+    for r in recs:
+        if isinstance(r, dict):
+            for k in r:
+                if k not in fields:
+                    fields.append(k)
+    nested = "actionData" in fields
+    pick = {}
+    for f in ALIASES:
+        direct = next((d for d in DIRECT[f] if d in fields), None)
+        low = {a.lower() for a in ALIASES[f]}
+        pick[f] = direct if direct else next((k for k in fields if k.lower() in low), None)
+    out = []
+    for pos, r in enumerate(recs):
+        r = r if isinstance(r, dict) else {}
+
+        def get(f):
+            return _scalar_text(r.get(pick[f])) if pick[f] else "unknown"
+        ad = r.get("actionData")
+        if nested:
+            reserve = ad.get("assetSymbol") if isinstance(ad, dict) else None
+            amt = amount(ad.get("amount") if isinstance(ad, dict) else None)
+        else:
+            reserve = get("reserve")
+            amt = amount(r.get(pick["amount"])) if pick["amount"] else 0.0
+        ts = text_time(_scalar_text(r.get(pick["ts"]))) if pick["ts"] else as_of
+        wallet, action = get("wallet"), get("action")
+        if wallet is None or action is None or ts is None:
+            continue
+        out.append((file_id, pos, wallet, action, None if reserve is None else str(reserve), amt, ts))
+    return out
