@@ -17,6 +17,7 @@ from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize, report, rules, scaling
 from ledgerscore.plans import scoring
 from ledgerscore.session import work_dir
+from ledgerscore.streaming import jobs as stream_jobs
 from ledgerscore.sources import results
 from ledgerscore.sources import indexer, json_drops
 from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
@@ -367,3 +368,92 @@ def score_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     results.write_ranking_csv(run.ranking(), os.path.join(base, "wallet_scores.csv"))
     results.write_analysis_json(run.analysis(), os.path.join(base, "analysis.json"))
     return run.ranking()
+
+
+# ---------------------------------------------------------------- all three sources together
+
+# Source names in the order used to break ties of equal event times.
+SOURCES = ["protocol_txns", "indexer_rows", "json_drops"]
+
+
+def _all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    protocol = normalize.clean_protocol_log(read_protocol_txns(spark, data_dir)).select(
+        F.lit(SOURCES[0]).alias("source"), F.col("seq").alias("source_id"), F.lit(0).alias("position"),
+        "wallet", "action", "reserve", "amount", "ts")
+    indexed = indexer.clean_indexer_rows(read_indexer_rows(spark, data_dir)).select(
+        F.lit(SOURCES[1]).alias("source"), F.col("seq").alias("source_id"), F.lit(0).alias("position"),
+        "wallet", "action", "reserve", "amount", "ts")
+    dropped = json_drops.json_transactions(read_json_drops(spark, data_dir)).select(
+        F.lit(SOURCES[2]).alias("source"), F.col("file_id").alias("source_id"), "position",
+        "wallet", "action", "reserve", "amount", "ts")
+    return protocol.unionByName(indexed).unionByName(dropped)
+
+
+def all_sources_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical transactions of all three sources with each row's origin."""
+    return _all_sources(spark, data_dir)
+
+
+def all_sources_base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule score and model-free score per wallet over the combined transactions."""
+    tx = _all_sources(spark, data_dir).withColumn(
+        "source_no", F.when(F.col("source") == SOURCES[0], 0).when(F.col("source") == SOURCES[1], 1).otherwise(2))
+    tx = normalize.require_rows(tx)
+    feats = feat_ops.wallet_features(tx, order_cols=("ts", "source_no", "source_id", "position"))
+    return rules.base_scores(feats).select("wallet", "base_score",
+                                           rules.round_score(F.col("base_score")).alias("final_score"))
+
+
+def source_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, removed and kept, wallets kept and files rejected, per raw source."""
+    protocol = normalize.load_audit(read_protocol_txns(spark, data_dir)).select(
+        F.lit(SOURCES[0]).alias("source"), "rows_read", "rows_kept", "wallets", F.lit(0).cast("bigint").alias("files_rejected"))
+    raw_ix = read_indexer_rows(spark, data_dir)
+    ix_kept = indexer.clean_indexer_rows(raw_ix).groupBy("wallet").agg(F.count(F.lit(1)).alias("n"))
+    ix = (ix_kept.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_kept"),
+                      F.count(F.lit(1)).cast("bigint").alias("wallets"))
+          .withColumn("_one", F.lit(1))
+          .join(raw_ix.agg(F.count(F.lit(1)).cast("bigint").alias("rows_read")).withColumn("_one", F.lit(1)), "_one")
+          .select(F.lit(SOURCES[1]).alias("source"), "rows_read", "rows_kept", "wallets",
+                  F.lit(0).cast("bigint").alias("files_rejected")))
+    drops = read_json_drops(spark, data_dir)
+    scan = json_drops.envelope_scan(drops).agg(
+        F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.count_if(F.col("form") == "rejected").cast("bigint").alias("files_rejected"))
+    js_kept = json_drops.json_transactions(drops).groupBy("wallet").agg(F.count(F.lit(1)).alias("n"))
+    js = (js_kept.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_kept"),
+                      F.count(F.lit(1)).cast("bigint").alias("wallets"))
+          .withColumn("_one", F.lit(1)).join(scan.withColumn("_one", F.lit(1)), "_one")
+          .select(F.lit(SOURCES[2]).alias("source"), "rows_read", "rows_kept", "wallets", "files_rejected"))
+    out = protocol.unionByName(ix).unionByName(js)
+    return out.select("source", "rows_read", (F.col("rows_read") - F.col("rows_kept")).alias("rows_removed"),
+                      "rows_kept", "wallets", "files_rejected")
+
+
+# ---------------------------------------------------------------- streaming over the arriving log
+
+
+def streaming_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning counts kept current while the log arrives as a stream."""
+    return stream_jobs.load_audit_stream(spark, data_dir, work_dir(spark, "stream_audit"),
+                                          file_glob="protocol_txns.parquet")
+
+
+def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-wallet daily rows and volume kept current from the stream."""
+    return stream_jobs.daily_activity_stream(spark, data_dir, work_dir(spark, "stream_daily"),
+                                             file_glob="protocol_txns.parquet")
+
+
+def streaming_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet's rule score and model-free score, kept current from the stream."""
+    tables = stream_jobs.rule_score_stream(spark, data_dir, work_dir(spark, "stream_scores"),
+                                           file_glob="protocol_txns.parquet")
+    return stream_jobs.current_scores(spark, tables)
+
+
+def streaming_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live wallet counts per score band from the score stream."""
+    tables = stream_jobs.rule_score_stream(spark, data_dir, work_dir(spark, "stream_bands"),
+                                           file_glob="protocol_txns.parquet")
+    return stream_jobs.current_bands(spark, tables)
