@@ -457,3 +457,12 @@ def streaming_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = stream_jobs.rule_score_stream(spark, data_dir, work_dir(spark, "stream_bands"),
                                            file_glob="protocol_txns.parquet")
     return stream_jobs.current_bands(spark, tables)
+
+
+# ---------------------------------------------------------------- daily merge into a lasting table
+
+
+def daily_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore wallets once per ingest date and upsert them into a lasting score table."""
+    from ledgerscore.plans import daily_merge
+    return daily_merge.merge_daily(spark, read_protocol_txns(spark, data_dir), work_dir(spark, "daily_scores"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerscore.session import shuffle_partitions
 
-RF_DEFAULTS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all",
+RF_DEFAULTS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all", cacheNodeIds=True,
                    subsamplingRate=1.0, bootstrap=True, maxBins=32, seed=42)
 
 BLEND_RULE_WEIGHT = 0.7
