@@ -29,8 +29,10 @@ class RefinementFailed(RuntimeError):
 
 
 # Wallets per training partition. Each concurrently running training task holds node statistics
-# of up to maxMemoryInMB, so the partition count follows the data instead of the session default.
-ROWS_PER_PARTITION = 200_000
+# of up to maxMemoryInMB, so the partition count follows the data (capped by the session's
+# shuffle partitions) instead of a fixed default.
+ROWS_PER_PARTITION = 2_000
+DEFAULT_MAX_MEMORY_MB = 64
 
 
 def _training_frame(scaled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -43,7 +45,7 @@ def _training_frame(scaled: DataFrame, features: Sequence[str], label: str) -> D
     return assembler.transform(ordered).select("wallet", "_x", F.col(label).cast("double").alias("_y"))
 
 
-def fit_forest(scaled: DataFrame, features: Sequence[str], label: str, max_memory_mb: int = 256,
+def fit_forest(scaled: DataFrame, features: Sequence[str], label: str, max_memory_mb: int = DEFAULT_MAX_MEMORY_MB,
                **params) -> RandomForestRegressionModel:
     """Fit the regression forest; `params` override the defaults in RF_DEFAULTS."""
     cfg = {**RF_DEFAULTS, **params}

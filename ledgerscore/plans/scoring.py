@@ -71,7 +71,7 @@ def penalized_scores(features: DataFrame, anomaly: bool = True, approx_quartiles
 
 
 def final_scores(features: DataFrame, anomaly: bool = True, refine_scores: bool = True,
-                 rf_params: Optional[dict] = None, max_memory_mb: int = 256, seed: int = 42) -> ScoringResult:
+                 rf_params: Optional[dict] = None, max_memory_mb: int = refine.DEFAULT_MAX_MEMORY_MB, seed: int = 42) -> ScoringResult:
     """All stages per wallet: base_score, is_anomaly, penalized_score, ml_score and final_score.
 
     Without refinement the final score is the rounded penalised score; without outlier
