@@ -346,3 +346,15 @@ SELECT wallet, {", ".join(
     if c not in INTEGER_FEATURES else c for c in FEATURE_COLUMNS)}
 FROM f
 """
+
+
+def daily_activity_sql(transactions_sql: str) -> str:
+    """DuckDB statement for rows and volume per wallet and active date."""
+    return f"""SELECT wallet, CAST(ts AS DATE) AS date, CAST(count(*) AS BIGINT) AS events, sum(amount) AS volume
+FROM ({transactions_sql}) GROUP BY 1, 2"""
+
+
+def action_counts_sql(transactions_sql: str) -> str:
+    """DuckDB statement for rows and volume per wallet and exact action value."""
+    return f"""SELECT wallet, action, CAST(count(*) AS BIGINT) AS events, sum(amount) AS volume
+FROM ({transactions_sql}) GROUP BY 1, 2"""

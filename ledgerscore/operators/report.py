@@ -260,3 +260,46 @@ def band_report(ranking: DataFrame, document: DataFrame) -> DataFrame:
         F.concat(_decimals(share, 1), F.lit("%")).alias("share"),
         F.get(labels, F.col("_i")).alias("label"),
     )
+
+
+def score_bands_sql(ranking_sql: str) -> str:
+    """DuckDB statement for the ten score bands over a ranking query (wallet, final_score)."""
+    labels = ", ".join(f"({k}, '{BAND_NAMES[k]}', '{BAND_LABELS[k]}')" for k in range(10))
+    return f"""
+WITH r AS ({ranking_sql}),
+b(band_no, band, label) AS (VALUES {labels}),
+c AS (SELECT CAST(least(final_score // 100, 9) AS INTEGER) AS band_no, count(*) AS n FROM r GROUP BY 1),
+t AS (SELECT count(*) AS total FROM r)
+SELECT CAST(b.band_no AS INTEGER) AS band_no, b.band, CAST(coalesce(c.n, 0) AS BIGINT) AS wallets,
+       CASE WHEN t.total > 0 THEN 100.0 * coalesce(c.n, 0) / t.total ELSE 0.0 END AS share_pct, b.label
+FROM b LEFT JOIN c USING (band_no), t ORDER BY band_no
+"""
+
+
+def score_stats_sql(ranking_sql: str) -> str:
+    """DuckDB statement for mean, median, sample deviation, minimum and maximum of the scores."""
+    return f"""SELECT avg(final_score) AS mean, CAST(median(final_score) AS DOUBLE) AS median,
+       stddev_samp(final_score) AS std, CAST(min(final_score) AS INTEGER) AS min,
+       CAST(max(final_score) AS INTEGER) AS max FROM ({ranking_sql})"""
+
+
+def cohort_sql(ranking_sql: str, features_sql: str, low: bool) -> str:
+    """DuckDB statement for the low (score < 300) or high (score >= 700) cohort profile."""
+    cond = "final_score < 300" if low else "final_score >= 700"
+    cols = LOW_FEATURES if low else HIGH_FEATURES
+    means = ", ".join(f"avg(CAST({feature} AS DOUBLE)) AS {name}" for name, feature in cols.items())
+    return f"""SELECT CAST(count(*) AS BIGINT) AS count, {means}
+FROM ({ranking_sql}) r JOIN ({features_sql}) f USING (wallet) WHERE {cond} HAVING count(*) > 0"""
+
+
+def overview_sql(transactions_sql: str) -> str:
+    """DuckDB statement for the dataset overview."""
+    return f"""SELECT CAST(count(DISTINCT wallet) AS BIGINT) AS wallets, CAST(count(*) AS BIGINT) AS transactions,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(*) / count(DISTINCT wallet) AS avg_transactions_per_wallet
+FROM ({transactions_sql})"""
+
+
+def score_points_sql(ranking_sql: str, features_sql: str, x: str) -> str:
+    """DuckDB statement for the wallets at each (x, final_score) point."""
+    return f"""SELECT {x}, final_score, CAST(count(*) AS BIGINT) AS wallets
+FROM ({ranking_sql}) r JOIN ({features_sql}) f USING (wallet) GROUP BY 1, 2"""
