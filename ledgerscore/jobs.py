@@ -213,8 +213,11 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking_path, doc_path = os.path.join(base, "wallet_scores.csv"), os.path.join(base, "analysis.json")
     results.write_ranking_csv(run.ranking(), ranking_path)
     results.write_analysis_json(doc, doc_path)
-    return report.band_report(results.read_ranking_csv(spark, ranking_path),
-                              results.read_analysis_json(spark, doc_path))
+    saved_ranking = results.read_ranking_csv(spark, ranking_path)
+    saved_doc = results.read_analysis_json(spark, doc_path)
+    # The named metrics are rebuilt from the saved document too and kept beside the band table.
+    results.write_table(report.report_metrics(saved_doc, report.overview(tx)), os.path.join(base, "report_metrics"))
+    return report.band_report(saved_ranking, saved_doc)
 
 
 def approx_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:

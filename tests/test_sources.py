@@ -150,3 +150,10 @@ def test_repeated_rows(spark, odd):
     counts = pdf.groupby("key").agg(rid=("record_id", "first"), n=("record_id", "size"))
     want = {int(r.rid): int(r.n) for r in counts.itertuples() if r.n >= 2}
     assert got == want
+
+
+def test_json_white_space_around_body(spark):
+    rows = [(1, "a", None, "\n\t [{\"userWallet\": \"0xa\", \"action\": \"deposit\", \"timestamp\": 1617235200}] \r\n")]
+    drops = spark.createDataFrame(rows, "file_id bigint, path string, received_at timestamp_ntz, body string")
+    assert json_drops.envelope_scan(drops).first().form == "list"
+    assert json_drops.json_transactions(drops, AS_OF).count() == 1
