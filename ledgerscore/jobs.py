@@ -22,6 +22,19 @@ from ledgerscore.sources import results
 from ledgerscore.sources import indexer, json_drops
 from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
 
+def _finish(spark: SparkSession, run: scoring.ScoringResult, result: DataFrame, name: str,
+            ranked: bool = False) -> DataFrame:
+    """Write a job's result as a table in its own folder, release the run's cached tables, and
+    return the written table (best first when it is a ranking)."""
+    path = os.path.join(work_dir(spark, name), "result")
+    result.write.mode("errorifexists").parquet(path)
+    run.release()
+    out = spark.read.parquet(path)
+    if ranked:
+        out = out.orderBy(F.col("final_score").desc(), F.col("wallet"))
+    return out
+
+
 # ---------------------------------------------------------------- loading and cleaning
 
 
@@ -128,38 +141,39 @@ def _model_free(spark: SparkSession, data_dir: str) -> scoring.ScoringResult:
 
 def wallet_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-free ranking, also written as CSV with a header, best first."""
-    ranking = _model_free(spark, data_dir).ranking()
-    results.write_ranking_csv(ranking, os.path.join(work_dir(spark, "ranking"), "wallet_scores.csv"))
-    return ranking
+    run = _model_free(spark, data_dir)
+    results.write_ranking_csv(run.ranking(), os.path.join(work_dir(spark, "ranking"), "wallet_scores.csv"))
+    return _finish(spark, run, run.ranking(), "wallet_ranking", ranked=True)
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.score_summary(_model_free(spark, data_dir).scored_features())
+def _summary_job(spark: SparkSession, data_dir: str, build, name: str) -> DataFrame:
+    run = _model_free(spark, data_dir)
+    return _finish(spark, run, build(report.score_summary(run.scored_features())), name)
 
 
 def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, deviation, minimum and maximum of the model-free scores."""
-    return report.score_stats(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.score_stats, "score_stats")
 
 
 def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets per 100-point band with share and label."""
-    return report.score_bands(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.score_bands, "score_bands").orderBy("band_no")
 
 
 def low_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of wallets scoring below 300."""
-    return report.low_cohort(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.low_cohort, "low_cohort")
 
 
 def high_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of wallets scoring 700 or more."""
-    return report.high_cohort(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.high_cohort, "high_cohort")
 
 
 def analysis_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested analysis of the model-free scores as one row."""
-    return report.analysis_document(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.analysis_document, "analysis_document")
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,17 +183,20 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty equal-width bins of the model-free scores."""
-    return report.score_histogram(_summary(spark, data_dir))
+    return _summary_job(spark, data_dir, report.score_histogram, "score_histogram").orderBy("bin")
 
 
 def score_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets per (days_active, final_score) point."""
-    return report.score_points(_model_free(spark, data_dir).scored_features(), "days_active")
+    run = _model_free(spark, data_dir)
+    return _finish(spark, run, report.score_points(run.scored_features(), "days_active"), "score_by_days")
 
 
 def score_by_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets per (liquidation_count, final_score) point."""
-    return report.score_points(_model_free(spark, data_dir).scored_features(), "liquidation_count")
+    run = _model_free(spark, data_dir)
+    return _finish(spark, run, report.score_points(run.scored_features(), "liquidation_count"),
+                   "score_by_liquidations")
 
 
 def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +204,15 @@ def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = load_transactions(spark, data_dir)
     run = scoring.model_free(scoring.compute_features(tx))
     doc = report.analysis_document(report.score_summary(run.scored_features()))
-    return report.report_metrics(doc, report.overview(tx))
+    return _finish(spark, run, report.report_metrics(doc, report.overview(tx)), "report_metrics")
 
 
 def scores_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-free ranking written as CSV and read back with its declared schema."""
     path = os.path.join(work_dir(spark, "ranking"), "wallet_scores.csv")
-    results.write_ranking_csv(_model_free(spark, data_dir).ranking(), path)
+    run = _model_free(spark, data_dir)
+    results.write_ranking_csv(run.ranking(), path)
+    run.release()
     return results.read_ranking_csv(spark, path)
 
 
@@ -217,19 +236,20 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     saved_doc = results.read_analysis_json(spark, doc_path)
     # The named metrics are rebuilt from the saved document too and kept beside the band table.
     results.write_table(report.report_metrics(saved_doc, report.overview(tx)), os.path.join(base, "report_metrics"))
+    run.release()
     return report.band_report(saved_ranking, saved_doc)
 
 
 def approx_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics with a sketch median and exact mean, deviation and range."""
-    scores = _model_free(spark, data_dir).scores
-    return scores.agg(
+    run = _model_free(spark, data_dir)
+    return _finish(spark, run, run.scores.agg(
         F.avg("final_score").cast("double").alias("mean"),
         F.percentile_approx("final_score", 0.5, 10000).cast("double").alias("median"),
         F.stddev_samp("final_score").cast("double").alias("std"),
         F.min("final_score").cast("int").alias("min"),
         F.max("final_score").cast("int").alias("max"),
-    )
+    ), "approx_score_stats")
 
 
 def approx_wallet_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,16 +287,19 @@ def approx_anomaly_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest score and outlier flag per wallet."""
     from ledgerscore.operators import isolation
-    inputs = scaling.robust_scale(scoring.compute_features(load_transactions(spark, data_dir)),
-                                  scoring.ANOMALY_INPUTS)
-    return isolation.anomaly_scores(inputs, scoring.ANOMALY_INPUTS)
+    feats = scoring.compute_features(load_transactions(spark, data_dir))
+    inputs = scaling.robust_scale(feats, scoring.ANOMALY_INPUTS)
+    run = scoring.ScoringResult(feats, feats)
+    return _finish(spark, run, isolation.anomaly_scores(inputs, scoring.ANOMALY_INPUTS), "anomaly_scores")
 
 
 def anomaly_penalized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule score minus the outlier penalty, without refinement."""
-    pen = scoring.penalized_scores(scoring.compute_features(load_transactions(spark, data_dir)))
-    return pen.select("wallet", "base_score", "is_anomaly", "penalized_score",
-                      rules.round_score(F.col("penalized_score")).alias("final_score"))
+    feats = scoring.compute_features(load_transactions(spark, data_dir))
+    pen = scoring.penalized_scores(feats)
+    out = pen.select("wallet", "base_score", "is_anomaly", "penalized_score",
+                     rules.round_score(F.col("penalized_score")).alias("final_score"))
+    return _finish(spark, scoring.ScoringResult(feats, feats), out, "anomaly_penalized_scores")
 
 
 def _full_run(spark: SparkSession, data_dir: str) -> scoring.ScoringResult:
@@ -285,36 +308,41 @@ def _full_run(spark: SparkSession, data_dir: str) -> scoring.ScoringResult:
 
 def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages of the hybrid score per wallet."""
-    return _full_run(spark, data_dir).scores
+    run = _full_run(spark, data_dir)
+    return _finish(spark, run, run.scores, "final_scores")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features the refinement forest relies on most."""
     from ledgerscore.operators import refine
     run = _full_run(spark, data_dir)
+    run.release()
     return refine.feature_importance(spark, run.model, feat_ops.FEATURE_COLUMNS)
 
 
 def score_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: final scores ranked best first; ranking CSV and analysis JSON written."""
     run = _full_run(spark, data_dir)
-    scores = run.scores.persist()
-    run = scoring.ScoringResult(run.features, scores, run.model)
     base = work_dir(spark, "score_wallets")
-    results.write_ranking_csv(run.ranking(), os.path.join(base, "wallet_scores.csv"))
-    results.write_analysis_json(run.analysis(), os.path.join(base, "analysis.json"))
-    return run.ranking()
+    scores_path = os.path.join(base, "scores")
+    run.scores.write.parquet(scores_path)
+    saved = scoring.ScoringResult(run.features, spark.read.parquet(scores_path), run.model)
+    results.write_ranking_csv(saved.ranking(), os.path.join(base, "wallet_scores.csv"))
+    results.write_analysis_json(saved.analysis(), os.path.join(base, "analysis.json"))
+    run.release()
+    return saved.ranking()
 
 
 def final_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics, band counts and cohort sizes of the learned final scores."""
-    doc = _full_run(spark, data_dir).analysis()
-    return doc.select(
+    run = _full_run(spark, data_dir)
+    doc = run.analysis()
+    return _finish(spark, run, doc.select(
         "score_stats.*",
         F.coalesce(F.col("low_score_behavior.count"), F.lit(0)).cast("bigint").alias("low_count"),
         F.coalesce(F.col("high_score_behavior.count"), F.lit(0)).cast("bigint").alias("high_count"),
         F.col("score_distribution").alias("band_counts"),
-    )
+    ), "final_score_report")
 
 
 # ---------------------------------------------------------------- the second indexer
@@ -333,9 +361,9 @@ def alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's wallets ranked by model-free score; ranking also written as CSV."""
     tx = normalize.require_rows(alias_resolution(spark, data_dir))
-    ranking = scoring.model_free(scoring.compute_features(tx)).ranking()
-    results.write_ranking_csv(ranking, os.path.join(work_dir(spark, "indexer_ranking"), "wallet_scores.csv"))
-    return ranking
+    run = scoring.model_free(scoring.compute_features(tx))
+    results.write_ranking_csv(run.ranking(), os.path.join(work_dir(spark, "indexer_ranking"), "wallet_scores.csv"))
+    return _finish(spark, run, run.ranking(), "indexer_ranking", ranked=True)
 
 
 # ---------------------------------------------------------------- received JSON files
@@ -367,10 +395,13 @@ def score_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = normalize.require_rows(json_drops.json_transactions(drops))
     feats = scoring.compute_features(tx, order_cols=("ts", "file_id", "position"))
     run = scoring.final_scores(feats)
-    run = scoring.ScoringResult(run.features, run.scores.persist(), run.model)
-    results.write_ranking_csv(run.ranking(), os.path.join(base, "wallet_scores.csv"))
-    results.write_analysis_json(run.analysis(), os.path.join(base, "analysis.json"))
-    return run.ranking()
+    scores_path = os.path.join(base, "scores")
+    run.scores.write.parquet(scores_path)
+    saved = scoring.ScoringResult(run.features, spark.read.parquet(scores_path), run.model)
+    results.write_ranking_csv(saved.ranking(), os.path.join(base, "wallet_scores.csv"))
+    results.write_analysis_json(saved.analysis(), os.path.join(base, "analysis.json"))
+    run.release()
+    return saved.ranking()
 
 
 # ---------------------------------------------------------------- all three sources together

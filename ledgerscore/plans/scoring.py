@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Optional
 
 from pyspark import StorageLevel
@@ -26,6 +26,12 @@ class ScoringResult:
     features: DataFrame
     scores: DataFrame
     model: Optional[object] = None
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached intermediate tables of this run (the feature table included)."""
+        for df in [self.features, *self.cached]:
+            df.unpersist()
 
     def ranking(self) -> DataFrame:
         """Wallet and final_score, best first."""
@@ -85,7 +91,7 @@ def final_scores(features: DataFrame, anomaly: bool = True, refine_scores: bool
         scores = pen.select("wallet", "base_score", "is_anomaly", "penalized_score",
                             F.lit(None).cast("double").alias("ml_score"),
                             rules.round_score(F.col("penalized_score")).alias("final_score"))
-        return ScoringResult(features, scores)
+        return ScoringResult(features, scores, cached=[scaled_all, pen])
     scaled = scaled_all.join(pen.select("wallet", "penalized_score"), "wallet")
     model = refine.fit_forest(scaled, feat_ops.FEATURE_COLUMNS, "penalized_score", max_memory_mb=max_memory_mb,
                               seed=seed, **(rf_params or {}))
@@ -95,7 +101,7 @@ def final_scores(features: DataFrame, anomaly: bool = True, refine_scores: bool
     scores = pen.join(ml, "wallet").select(
         "wallet", "base_score", "is_anomaly", "penalized_score", "ml_score",
         F.bround(clip(blend, 0, 1000), 0).cast("int").alias("final_score"))
-    return ScoringResult(features, scores, model)
+    return ScoringResult(features, scores, model, cached=[scaled_all, pen])
 
 
 def model_free(features: DataFrame) -> ScoringResult:
