@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.timestamps import seconds_between
-from ledgerscore.session import ensure_checkpoint_dir, shuffle_partitions
+from ledgerscore.session import ensure_checkpoint_dir
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -111,12 +111,13 @@ def positions(df: DataFrame, keys: Sequence[str], value: str, num_partitions: in
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
-    # Range bounds are sampled per evaluation, so the chunk ids are fixed by a reliable
-    # checkpoint before the two branches below read them.
-    chunked = (df.select(*keys, value).repartitionByRange(n, *keys, value)
-               .withColumn(CHUNK, F.spark_partition_id())
-               .checkpoint(eager=True))
+    # Without an explicit count, adaptive execution may merge small range partitions; merged
+    # partitions still hold contiguous ranges. Range bounds are sampled per evaluation, so the
+    # chunk ids are fixed by a reliable checkpoint before the two branches below read them.
+    narrow = df.select(*keys, value)
+    ranged = (narrow.repartitionByRange(num_partitions, *keys, value) if num_partitions
+              else narrow.repartitionByRange(*keys, value))
+    chunked = ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
     w = Window.partitionBy(*keys, CHUNK).orderBy(value)
     local = chunked.withColumn("_local", F.row_number().over(w) - 1)
     counts = chunked.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
