@@ -113,8 +113,15 @@ def reserve_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("wallet", "reserve").agg(F.count(F.lit(1)).alias("events"))
 
 
-def _action_summary(tx: DataFrame) -> DataFrame:
-    ac = action_counts(tx)
+def activity_grain(tx: DataFrame) -> DataFrame:
+    """Rows and volume per wallet, action, asset and date: one partial aggregation of the log
+    from which the per-action, per-asset and per-date summaries are all derived."""
+    return tx.groupBy("wallet", "action", "reserve", F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("amount").alias("volume"))
+
+
+def _action_summary(grain: DataFrame) -> DataFrame:
+    ac = grain.groupBy("wallet", "action").agg(F.sum("events").alias("events"), F.sum("volume").alias("volume"))
 
     def n(a):
         return F.sum(F.when(F.col("action") == a, F.col("events")).otherwise(F.lit(0)))
@@ -130,14 +137,16 @@ def _action_summary(tx: DataFrame) -> DataFrame:
     )
 
 
-def _reserve_summary(tx: DataFrame) -> DataFrame:
-    rc = reserve_counts(tx).filter(F.col("reserve").isNotNull())
+def _reserve_summary(grain: DataFrame) -> DataFrame:
+    rc = (grain.filter(F.col("reserve").isNotNull()).groupBy("wallet", "reserve")
+          .agg(F.sum("events").alias("events")))
     return rc.groupBy("wallet").agg(F.count(F.lit(1)).alias("unique_reserves"),
                                     F.max("events").alias("top_reserve_n"))
 
 
-def _daily_summary(tx: DataFrame) -> DataFrame:
-    return daily_activity(tx).groupBy("wallet").agg(
+def _daily_summary(grain: DataFrame) -> DataFrame:
+    daily = grain.groupBy("wallet", "date").agg(F.sum("events").alias("events"))
+    return daily.groupBy("wallet").agg(
         F.stddev_samp("events").alias("day_std"), F.avg("events").alias("day_mean"))
 
 
@@ -179,9 +188,10 @@ def wallet_features(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER, ap
     """
     helpers = event_helpers(tx, order_cols, hot_rows)
     summary = _history_summary(helpers, approx_medians, accuracy)
-    joined = (summary.join(_action_summary(tx), "wallet")
-              .join(_reserve_summary(tx), "wallet", "left")
-              .join(_daily_summary(tx), "wallet"))
+    grain = activity_grain(tx)
+    joined = (summary.join(_action_summary(grain), "wallet")
+              .join(_reserve_summary(grain), "wallet", "left")
+              .join(_daily_summary(grain), "wallet"))
     if not approx_medians and not ordering.hot_groups(tx, "wallet", order_cols[0], hot_rows).isEmpty():
         hot = helpers.filter(F.col(ordering.HOT))
         med_amount = ordering.medians(hot.select("wallet", "amount"), ["wallet"], "amount", "_hot_median_amount")
