@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import json_reference as ref
+import json_rules as ref
 from ledgerscore.operators import normalize
 from ledgerscore.sources import indexer, json_drops
 from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
