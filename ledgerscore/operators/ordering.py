@@ -32,35 +32,43 @@ DEFAULT_HOT_ROWS = 100_000
 _EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def hot_groups(df: DataFrame, key: str, time_col: str, hot_rows: int) -> DataFrame:
-    """Per-key row count and time range for keys with at least hot_rows rows.
+def hot_groups(df: DataFrame, key: str, time_col: str, hot_rows: int, tie_col: str | None = None) -> DataFrame:
+    """Per-key row count, time range and tie-column range for keys with at least hot_rows rows.
 
     The count is a partial aggregation (one row per key and map task before the shuffle); the
     result has at most rows / hot_rows entries.
     """
     t = seconds_between(F.col(time_col), F.expr(_EPOCH_SQL))
+    tie = F.col(tie_col).cast("double") if tie_col else F.lit(0.0)
     return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"),
+                 F.min(tie).alias("_s0"), F.max(tie).alias("_s1"))
             .filter(F.col("_n") >= hot_rows))
 
 
-def with_chunks(df: DataFrame, key: str, time_col: str, hot_rows: int) -> DataFrame:
-    """Add `_hot` and `_chunk`: 0 for ordinary keys, a time slice of about hot_rows rows for hot keys.
+def with_chunks(df: DataFrame, key: str, time_col: str, hot_rows: int, tie_col: str | None = None) -> DataFrame:
+    """Add `_hot` and `_chunk`: 0 for ordinary keys, a slice of about hot_rows rows for hot keys.
 
-    Slices are contiguous in time, so chunk order follows row order. Equal times always share a
-    chunk. The join with the hot-key table is left to the optimizer: a broadcast when its measured
-    size is small, otherwise a shuffle join whose skewed partitions adaptive execution splits.
+    Slices are contiguous in time, so chunk order follows row order, and equal times share a
+    chunk. A hot key whose rows all share one time is sliced by the numeric tie column instead,
+    which is then the row order. The join with the hot-key table is left to the optimizer: a
+    broadcast when its measured size is small, otherwise a shuffle join whose skewed partitions
+    adaptive execution splits.
     """
-    hot = hot_groups(df, key, time_col, hot_rows)
+    hot = hot_groups(df, key, time_col, hot_rows, tie_col)
     t = seconds_between(F.col(time_col), F.expr(_EPOCH_SQL))
+    tie = F.col(tie_col).cast("double") if tie_col else F.lit(0.0)
     slices = F.ceil(F.col("_n") / F.lit(float(hot_rows)))
     span = F.col("_t1") - F.col("_t0")
-    raw_chunk = F.floor((t - F.col("_t0")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * slices)
+    tie_span = F.col("_s1") - F.col("_s0")
+    by_time = F.floor((t - F.col("_t0")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * slices)
+    by_tie = F.floor((tie - F.col("_s0")) / (tie_span + F.lit(1.0)) * slices)
+    raw_chunk = F.when(span > 0, by_time).otherwise(by_tie)
     chunk = F.least(raw_chunk, slices - 1).cast("bigint")
     joined = df.join(hot, key, "left")
     return (joined.withColumn(HOT, F.col("_n").isNotNull())
             .withColumn(CHUNK, F.when(F.col(HOT), chunk).otherwise(F.lit(0).cast("bigint")))
-            .drop("_n", "_t0", "_t1"))
+            .drop("_n", "_t0", "_t1", "_s0", "_s1"))
 
 
 def with_previous(df: DataFrame, order_cols: Sequence[str], lags: Mapping[str, int], key: str = "wallet",
@@ -72,7 +80,8 @@ def with_previous(df: DataFrame, order_cols: Sequence[str], lags: Mapping[str, i
     equal in every order column keep an arbitrary order among themselves. Also keeps `_hot`.
     """
     depth = max(lags.values())
-    chunked = with_chunks(df, key, order_cols[0], hot_rows)
+    tie_col = order_cols[1] if len(order_cols) > 1 else None
+    chunked = with_chunks(df, key, order_cols[0], hot_rows, tie_col)
     w = Window.partitionBy(key, CHUNK).orderBy(*[F.col(c) for c in order_cols])
     w_last = Window.partitionBy(key, CHUNK).orderBy(*[F.col(c).desc() for c in order_cols])
 

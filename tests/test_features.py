@@ -124,3 +124,20 @@ def test_base_score_bounds(spark, sf001):
 def test_rounding_half_to_even(spark):
     df = spark.createDataFrame([(500.5,), (501.5,), (-140.0,), (491.6666666666667,), (1200.0,)], "x double")
     assert [r[0] for r in df.select(rules.round_score(F.col("x"))).collect()] == [500, 502, 0, 492, 1000]
+
+
+def test_hot_wallet_with_one_timestamp_is_split_exactly(spark):
+    actions = ["deposit", "borrow", "repay", "borrow", "borrow", "deposit", "borrow", "repay", "repay", "deposit",
+               "liquidationcall", "deposit"]
+    rows = [("burst", a, "DAI", float(i + 1), T0, i + 1) for i, a in enumerate(actions)]
+    rows += [("calm", "deposit", "DAI", 1.0, T0 + dt.timedelta(days=d), 100 + d) for d in range(3)]
+    tx = spark.createDataFrame(rows, "wallet string, action string, reserve string, amount double, "
+                                     "ts timestamp_ntz, seq bigint")
+    whole = {r["wallet"]: r for r in features.wallet_features(tx).collect()}
+    split = {r["wallet"]: r for r in features.wallet_features(tx, hot_rows=3).collect()}
+    for wallet in whole:
+        for col in features.FEATURE_COLUMNS:
+            assert split[wallet][col] == pytest.approx(whole[wallet][col], abs=1e-12), (wallet, col)
+    from ledgerscore.operators import ordering
+    chunks = ordering.with_chunks(tx, "wallet", "ts", 3, "seq").filter("wallet = 'burst'")
+    assert chunks.select("_chunk").distinct().count() == 4
