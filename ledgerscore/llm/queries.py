@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import html_extraction, language_id, sentencepiece_codec, sharding, simhash
+from ledgerscore.llm import decontamination, html_extraction, language_id, line_dedup, quality, sentencepiece_codec, sharding, simhash
+from ledgerscore.session import ensure_checkpoint_dir
 from ledgerscore.sources.tables import table_path
 
 NEAR_DUPLICATE_SHINGLE = 3
@@ -59,3 +60,24 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         F.sha2("pieces.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    stats = quality.text_statistics(read_table(spark, data_dir, "documents")).drop("text")
+    ensure_checkpoint_dir(spark)
+    stats = stats.checkpoint()
+    judged = quality.judge(stats, quality.fit_outlier_limits(stats))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that an earlier document or line has, give or take a word."""
+    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how well it matches."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
