@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import decontamination, html_extraction, language_id, line_dedup, quality, sentencepiece_codec, sharding, simhash
+from ledgerscore.llm import decontamination, html_extraction, language_id, language_model, line_dedup, quality, sentencepiece_codec, sharding, simhash
 from ledgerscore.session import ensure_checkpoint_dir
 from ledgerscore.sources.tables import table_path
 
@@ -81,3 +81,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; one fold of the documents is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
+    return language_model.score_documents(docs, docs.where(~F.col("held_out"))).select("doc_id", "held_out", "lm.*")
