@@ -45,7 +45,7 @@ def parse_text_ts(text: Column | str) -> Column:
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
     digits = t.rlike(r"^-?[0-9]+$")
-    epoch = epoch_to_ts(F.when(digits & (F.length(t) <= 19), t).try_cast("bigint"))
+    epoch = epoch_to_ts(F.when(digits, t).try_cast("bigint"))
 
     def part(i: int) -> Column:
         return F.regexp_extract(t, _DATETIME_PATTERN, i)

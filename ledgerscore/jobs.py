@@ -20,7 +20,7 @@ from ledgerscore.session import work_dir
 from ledgerscore.streaming import jobs as stream_jobs
 from ledgerscore.sources import results
 from ledgerscore.sources import indexer, json_drops
-from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
+from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns, table_path
 
 def _finish(spark: SparkSession, run: scoring.ScoringResult, result: DataFrame, name: str,
             ranked: bool = False) -> DataFrame:
@@ -253,17 +253,10 @@ def approx_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wallet_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact kept rows and an approximate distinct wallet count (exact for small counts)."""
+    """Exact kept rows and the distinct wallet count of a HyperLogLog sketch (0.4% standard error)."""
     tx = load_transactions(spark, data_dir)
-    approx = tx.agg(F.count(F.lit(1)).cast("bigint").alias("rows_kept"),
-                    F.approx_count_distinct("wallet", 0.01).cast("bigint").alias("wallets"))
-    estimate = approx.first()["wallets"]
-    if estimate is not None and estimate < 5000:
-        # Small populations are counted exactly with a two-level aggregation.
-        per_wallet = tx.groupBy("wallet").agg(F.count(F.lit(1)).alias("n"))
-        return per_wallet.agg(F.sum("n").cast("bigint").alias("rows_kept"),
-                              F.count(F.lit(1)).cast("bigint").alias("wallets"))
-    return approx
+    return tx.agg(F.count(F.lit(1)).cast("bigint").alias("rows_kept"),
+                  F.hll_sketch_estimate(F.hll_sketch_agg("wallet", 16)).cast("bigint").alias("wallets"))
 
 
 # ---------------------------------------------------------------- models and the whole run
@@ -467,29 +460,30 @@ def source_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming over the arriving log
 
 
+def log_files(data_dir: str) -> str:
+    """A path pattern for the log, be it one Parquet file or a folder of part files."""
+    return f"{table_path(data_dir, 'protocol_txns')}*"
+
+
 def streaming_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning counts kept current while the log arrives as a stream."""
-    return stream_jobs.load_audit_stream(spark, data_dir, work_dir(spark, "stream_audit"),
-                                          file_glob="protocol_txns.parquet")
+    return stream_jobs.load_audit_stream(spark, log_files(data_dir), work_dir(spark, "stream_audit"))
 
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-wallet daily rows and volume kept current from the stream."""
-    return stream_jobs.daily_activity_stream(spark, data_dir, work_dir(spark, "stream_daily"),
-                                             file_glob="protocol_txns.parquet")
+    return stream_jobs.daily_activity_stream(spark, log_files(data_dir), work_dir(spark, "stream_daily"))
 
 
 def streaming_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's rule score and model-free score, kept current from the stream."""
-    tables = stream_jobs.rule_score_stream(spark, data_dir, work_dir(spark, "stream_scores"),
-                                           file_glob="protocol_txns.parquet")
+    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), work_dir(spark, "stream_scores"))
     return stream_jobs.current_scores(spark, tables)
 
 
 def streaming_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live wallet counts per score band from the score stream."""
-    tables = stream_jobs.rule_score_stream(spark, data_dir, work_dir(spark, "stream_bands"),
-                                           file_glob="protocol_txns.parquet")
+    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), work_dir(spark, "stream_bands"))
     return stream_jobs.current_bands(spark, tables)
 
 

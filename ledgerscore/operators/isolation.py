@@ -97,7 +97,8 @@ def _grow(seed: int, features: Sequence[str], key: str, max_depth: int):
                 rows.append((tree, node, -1, float("nan"), -1, -1, len(idx), depth))
                 continue
             f = int(varying[rng.integers(len(varying))])
-            thr = float(rng.uniform(lo[f], hi[f]))
+            # The draw can round down to the lower end; the next number up leaves rows on both sides.
+            thr = max(float(rng.uniform(lo[f], hi[f])), float(np.nextafter(lo[f], np.inf)))
             go_left = sub[:, f] < thr
             left, right = next_id, next_id + 1
             next_id += 2

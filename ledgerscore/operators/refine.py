@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerscore.session import shuffle_partitions
 
 RF_DEFAULTS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all", cacheNodeIds=True,
                    subsamplingRate=1.0, bootstrap=True, maxBins=32, seed=42)
@@ -29,8 +28,8 @@ class RefinementFailed(RuntimeError):
 
 
 # Wallets per training partition. Each concurrently running training task holds node statistics
-# of up to maxMemoryInMB, so the partition count follows the data (capped by the session's
-# shuffle partitions) instead of a fixed default.
+# of up to maxMemoryInMB, so the partition count follows the data. It depends on nothing else,
+# because the bootstrap draws and so the scores depend on the partitions.
 ROWS_PER_PARTITION = 2_000
 DEFAULT_MAX_MEMORY_MB = 64
 
@@ -38,7 +37,7 @@ DEFAULT_MAX_MEMORY_MB = 64
 def _training_frame(scaled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="error")
     rows = scaled.count()
-    n = max(1, min(shuffle_partitions(scaled.sparkSession), math.ceil(rows / ROWS_PER_PARTITION)))
+    n = max(1, math.ceil(rows / ROWS_PER_PARTITION))
     # Hash-partition and sort by wallet so that bootstrap draws, which depend on partition
     # contents and order, repeat for a fixed seed.
     ordered = scaled.repartition(n, "wallet").sortWithinPartitions("wallet")
