@@ -20,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from ledgerscore.session import work_dir
 
@@ -28,11 +27,15 @@ from ledgerscore.session import work_dir
 MIN_WORDS = 3
 #: Lines with fewer words are only removed as exact repeats: one word is too large a part of them.
 NEAR_WORDS = 10
+#: Columns with the keys of a line's halves.
+HALVES = ("first_longer", "last_longer", "first_shorter", "last_shorter")
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
+#: The bytes between words: ASCII white space.
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 #: Size of the filter of candidate lines; more lines make it less selective, never wrong.
 FILTER_BITS = 1 << 26
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 300_000
 
 
 @lru_cache(maxsize=4)
@@ -42,30 +45,56 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all others."""
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of every word, a bounded number of words at once."""
+    found = [np.empty(0, np.uint64)]
+    for i in range(0, len(start), WORDS_AT_ONCE):
+        first, last = start[i:i + WORDS_AT_ONCE], end[i:i + WORDS_AT_ONCE]
+        part = data[first[0]:last[-1]]
+        size = 1 << len(part).bit_length()
+        sums = np.concatenate(([np.uint64(0)], np.cumsum((part + np.uint64(1)) * _powers(BASE, size)[:len(part)])))
+        found.append(_mixed((sums[last - first[0]] - sums[first - first[0]]) * _powers(INVERSE, size)[first - first[0]]))
+    return np.concatenate(found)
+
+
 class HashedLines:
     """The lines of some texts with at least `MIN_WORDS` words, and hashes of their parts."""
 
     def __init__(self, texts: list[str]):
-        words: list[bytes] = []
-        rows, numbers, counts, self.lines = [], [], [], []
-        for row, text in enumerate(texts):
-            for number, line in enumerate(text.split("\n")):
-                own = line.encode().split()
-                if len(own) >= MIN_WORDS:
-                    words += own
-                    rows.append(row)
-                    numbers.append(number)
-                    counts.append(len(own))
-                    self.lines.append(line)
-        self.row, self.number, self.count = (np.array(x, np.int64) for x in (rows, numbers, counts))
-        size = 1 << (len(words) + 1).bit_length()
-        self.inverse = _powers(INVERSE, size)
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * _powers(BASE, size)[:len(words)])))
-        self.end = np.cumsum(self.count)
+        self.data = "\n".join([*texts, ""]).encode()
+        data = np.frombuffer(self.data, np.uint8)
+        edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        hashes = _word_hashes(data, starts, ends)
+
+        breaks = np.flatnonzero(data == 10)
+        upto = np.searchsorted(starts, breaks)
+        counts = np.diff(upto, prepend=0)
+        per_text = np.array([t.count("\n") + 1 for t in texts], np.int64)
+        long = np.flatnonzero(counts >= MIN_WORDS)
+        self.row = np.repeat(np.arange(len(texts)), per_text)[long]
+        self.number = long - (np.cumsum(per_text) - per_text)[self.row]
+        self.count, self.end = counts[long], upto[long]
         self.start = self.end - self.count
+        self.bytes = np.stack((starts[self.start], ends[self.end - 1]), axis=1)
+
+        size = 1 << (len(hashes) + 1).bit_length()
+        self.inverse = _powers(INVERSE, size)
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(hashes * _powers(BASE, size)[:len(hashes)])))
         self.hash = self.span(self.start, self.end)
 
+    def words(self, i: int) -> str:
+        """Line `i` from its first to its last word."""
+        start, end = self.bytes[i]
+        return self.data[start:end].decode()
+
     def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The hash of the words from `start` to `end`."""
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
@@ -77,7 +106,7 @@ class HashedLines:
             half = longer // 2
             for side, part in enumerate((self.span(self.start, self.start + half), self.span(self.end - (longer - half), self.end))):
                 keys.append((part + (2 * longer + side).astype(np.uint64)) * np.uint64(BASE))
-        return np.stack(keys, axis=1)
+        return np.stack(keys)
 
     def variants(self, i: int) -> np.ndarray:
         """The hashes of line `i` without each of its words."""
@@ -96,13 +125,11 @@ def _hashed_batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFr
 
 def _line_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part, found in _hashed_batches(batches):
-        if not found.lines:
-            continue
-        keys = found.half_keys().view(np.int64)
-        yield pd.DataFrame({
-            "row": part["row"].to_numpy()[found.row], "doc": part["doc"].array[found.row], "number": found.number,
-            "line": found.hash.view(np.int64), "halves": [k if n >= NEAR_WORDS else None for k, n in zip(keys, found.count)],
-        })
+        if len(found.row):
+            yield pd.DataFrame({
+                "row": part["row"].to_numpy()[found.row], "doc": part["doc"].array[found.row], "number": found.number,
+                "line": found.hash.view(np.int64), "words": found.count,
+            } | dict(zip(HALVES, found.half_keys().view(np.int64))))
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -121,7 +148,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     folder = work_dir(docs.sparkSession, "line-dedup")
     source = docs.where(F.col(text).isNotNull()).select(F.xxhash64(key, text).alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"))
     doc_type = docs.schema[key].dataType.simpleString()
-    source.mapInPandas(_line_keys, f"row bigint, doc {doc_type}, number bigint, line bigint, halves array<bigint>").write.parquet(f"{folder}/lines")
+    halves = ", ".join(f"{h} bigint" for h in HALVES)
+    source.mapInPandas(_line_keys, f"row bigint, doc {doc_type}, number bigint, line bigint, words bigint, {halves}").write.parquet(f"{folder}/lines")
     lines = docs.sparkSession.read.parquet(f"{folder}/lines").withColumn("place", F.struct(F.isnull("doc").alias("last"), "doc", "row", "number"))
     firsts = lines.groupBy("line").agg(F.min("place").alias("place"), F.max("place").alias("latest"))
 
@@ -138,7 +166,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def _near_lines(source: DataFrame, lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     """Distinct lines with an earlier near line: `line`, `near` (true)."""
     spark = source.sparkSession
-    halves = lines.where("halves IS NOT NULL").select("line", F.explode("halves").alias("half"))
+    halves = lines.where(F.col("words") >= NEAR_WORDS).select("line", F.explode(F.array(*HALVES)).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
     halves.join(shared, "half").select("line").distinct().write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates").join(firsts.select("line", "place"), "line")
@@ -158,7 +186,7 @@ def _near_lines(source: DataFrame, lines: DataFrame, firsts: DataFrame, folder:
             for some in np.array_split(chosen, len(chosen) // 2000 + 1) if len(chosen) else ():
                 yield pd.DataFrame({
                     "row": part["row"].to_numpy()[found.row[some]], "number": found.number[some], "line": found.hash[some].view(np.int64),
-                    "words": [found.lines[i] for i in some], "variants": [found.variants(i).view(np.int64) for i in some],
+                    "words": [found.words(i) for i in some], "variants": [found.variants(i).view(np.int64) for i in some],
                 })
 
     emitted = source.mapInPandas(emit, "row bigint, number bigint, line bigint, words string, variants array<bigint>")
