@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN = 0
 LETTER = r"[^\W\d_]"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 500_000
 CACHED_LENGTH = 64
+#: Characters whose ids and decoded text are held at once, unless one text is longer.
+CHARACTERS_AT_ONCE = 2_000_000
 
 
 class PieceCodec:
@@ -110,7 +113,7 @@ class PieceCodec:
             else:
                 answer = True
                 break
-        if len(self.pairs) >= 2_000_000:
+        if len(self.pairs) >= CACHED_PAIRS:
             self.pairs.clear()
         self.pairs[a, b] = answer
         return answer
@@ -196,6 +199,12 @@ def codec_for(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in order, cut into parts of bounded size."""
+    for _, part in texts.groupby((texts.str.len().cumsum() // CHARACTERS_AT_ONCE).to_numpy()):
+        yield part
+
+
 def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add `pieces`: a struct of `ids` (packed little-endian 32-bit ids) and `decoded` text.
 
@@ -209,7 +218,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, text: str = "text") -> D
     @F.pandas_udf("ids binary, decoded string")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_for(model.value)
-        for texts in batches:
+        for texts in (part for batch in batches for part in _slices(batch)):
             ids = [codec.encode(t) for t in texts]
             yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
