@@ -149,12 +149,3 @@ def judge(stats: DataFrame, limits: DataFrame, lang: str = "lang", source: str =
     fitted = stats.join(broadcast_if_small(own), same, "left").withColumn(
         "distance", F.when(~F.col("base_failed"), squared_distance(statistic_vector())))
     return fitted.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).drop(*own.columns)
-
-
-def only_kept(judged: DataFrame) -> DataFrame:
-    """The rows of `judge` that are kept, with all columns.
-
-    A plain filter would be pushed below the statistics, and they would be worked out again for
-    each word. A condition that is not deterministic stays where it is.
-    """
-    return judged.withColumn("kept", F.col("kept") & (F.monotonically_increasing_id() >= 0)).where("kept")
