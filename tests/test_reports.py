@@ -97,15 +97,15 @@ def test_band_report_golden_pair(spark):
 
 
 def test_csv_round_trip_keeps_odd_wallets(spark):
-    # Made-up wallet strings with separators, quotes and blanks.
-    rows = [("0xabc", 900), ("a,b", 800), ('q"uote', 700), (" padded ", 600), ("", 500), ("line\\back", 400)]
+    # Made-up wallet strings with separators, quotes, blanks, line breaks and a common null marker.
+    rows = [("0xabc", 900), ("a,b", 800), ('q"uote', 700), (" padded ", 600), ("", 500), ("line\\back", 400), ("two\nlines", 300), ("\\N", 200)]
     ranking = spark.createDataFrame(rows, "wallet string, final_score int")
     path = os.path.join(tempfile.mkdtemp(prefix="ledgerscore-csv-"), "ranking.csv")
     results.write_ranking_csv(ranking, path)
     back = results.read_ranking_csv(spark, path)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     with open(next(os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv"))) as fh:
-        assert fh.readline().strip() == '"wallet","final_score"'
+        assert fh.readline().strip() == "wallet,final_score"
 
 
 def test_analysis_json_round_trip(spark):

@@ -157,3 +157,12 @@ def test_json_white_space_around_body(spark):
     drops = spark.createDataFrame(rows, "file_id bigint, path string, received_at timestamp_ntz, body string")
     assert json_drops.envelope_scan(drops).first().form == "list"
     assert json_drops.json_transactions(drops, AS_OF).count() == 1
+
+
+def test_only_complete_json_is_read(spark):
+    # Made up for the test: bodies that start like JSON but are not one JSON value.
+    record = '{"userWallet": "a", "action": "deposit", "timestamp": 1617235200}'
+    broken = [f"[{record}] garbage", f"{record} {record}", f"{record},{record}", "{'userWallet': 'a'}", f"[{record}],[{record}", f"[{record}", f"{record}]", None]
+    drops = spark.createDataFrame([(i, "p", b) for i, b in enumerate([*broken, record, f"[{record}]"])], "file_id long, path string, body string")
+    got = [r.form for r in json_drops.envelope_scan(drops).orderBy("file_id").collect()]
+    assert got == ["rejected"] * len(broken) + ["object", "list"]
