@@ -166,3 +166,9 @@ def test_only_complete_json_is_read(spark):
     drops = spark.createDataFrame([(i, "p", b) for i, b in enumerate([*broken, record, f"[{record}]"])], "file_id long, path string, body string")
     got = [r.form for r in json_drops.envelope_scan(drops).orderBy("file_id").collect()]
     assert got == ["rejected"] * len(broken) + ["object", "list"]
+
+
+def test_table_without_times_keeps_its_rows(spark):
+    raw = spark.createDataFrame([("a", "deposit", "5", 1)], "account string, eventName string, amount_wei string, row_id long")
+    assert indexer.clean_indexer_rows(raw).count() == 1
+    assert indexer.resolve_columns(raw, as_of=AS_OF).first().ts == AS_OF
