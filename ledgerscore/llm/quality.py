@@ -5,6 +5,8 @@ counts are turned into a vector of four shares. For each language and source, th
 covariance of these vectors are estimated by the minimum covariance determinant: repeatedly keep
 the three quarters of the rows that lie nearest and estimate again from them, so that junk does
 not move its own yardstick. A document far from its centre by Mahalanobis distance is rejected.
+Sources with very few documents are judged by their whole language, and languages with very few
+by all documents.
 
 Everything runs as DataFrame expressions. Order statistics are taken of rounded values, so their
 partial states stay small however many rows a source has.
@@ -30,7 +32,8 @@ CONSISTENCY = 1.485
 #: Squared distance that one in ten thousand normal rows exceeds in four dimensions.
 MAX_DISTANCE = 23.5
 ROUNDS = 6
-MIN_GROUP_ROWS = 200
+#: Five rows for each dimension, the least from which a covariance is estimated.
+MIN_GROUP_ROWS = 20
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -86,17 +89,26 @@ def fit_outlier_limits(stats: DataFrame, lang: str = "lang", source: str = "sour
     """Robust centre and covariance of each group of documents, as one narrow row per group.
 
     `stats` comes from `text_statistics`; rows with `base_failed` take no part. A group is a
-    language and source with at least `MIN_GROUP_ROWS` rows; the smaller sources of a language
-    are pooled. Null languages and sources count as empty names. A pool that stays below that
-    size gets no limits.
+    language and source. With fewer than `MIN_GROUP_ROWS` rows it gets the limits of its whole
+    language, and if that has fewer too, those of all rows. Null languages and sources count as
+    empty names. Only if all rows together are fewer, there are no limits.
     """
     ensure_checkpoint_dir(stats.sparkSession)
     rows = stats.where(~F.col("base_failed")).select(
         F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"),
         *(x.alias(name) for name, x in statistic_vector().items()))
-    own_pool = F.when(F.col("count") >= MIN_GROUP_ROWS, F.col("source"))
-    groups = rows.groupBy("lang", "source").count().select("lang", "source", F.to_json(F.array("lang", own_pool)).alias("pool")).checkpoint()
-    rows = rows.join(broadcast_if_small(groups), ["lang", "source"]).drop("lang", "source").checkpoint()
+    counts = rows.groupBy("lang", "source").count().checkpoint()
+    langs = counts.groupBy("lang").agg(F.sum("count").alias("lang_rows"), F.min("count").alias("least")).checkpoint()
+    rare_langs = not langs.where(F.col("lang_rows") < MIN_GROUP_ROWS).isEmpty()
+
+    # A row takes part in every pool that some group needs: its source, its language and all rows.
+    large, large_lang = F.col("count") >= MIN_GROUP_ROWS, F.col("lang_rows") >= MIN_GROUP_ROWS
+    own, whole_lang, everything = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")
+    groups = counts.join(broadcast_if_small(langs), "lang").select(
+        "lang", "source", F.when(large, own).when(large_lang, whole_lang).otherwise(everything).alias("pool"),
+        F.array_compact(F.array(F.when(large, own), F.when(large_lang & (F.col("least") < MIN_GROUP_ROWS), whole_lang),
+                                F.when(F.lit(rare_langs), everything))).alias("pools")).checkpoint()
+    rows = rows.join(broadcast_if_small(groups.drop("pool")), ["lang", "source"]).select(F.explode("pools").alias("pool"), *VECTOR).checkpoint()
 
     # The start: medians, and quartile ranges as standard deviations.
     names = list(VECTOR)
@@ -107,7 +119,7 @@ def fit_outlier_limits(stats: DataFrame, lang: str = "lang", source: str = "sour
         F.sqrt(((F.get(x, F.lit(2)) - F.get(x, F.lit(0))) / 1024 / 1.349) ** 2 + VECTOR[x] ** 2).alias(f"l{i}{i}")))).checkpoint()
     for _ in range(ROUNDS):
         limits = _concentrate(rows, limits).checkpoint()
-    return groups.join(broadcast_if_small(limits), "pool").drop("pool").checkpoint()
+    return groups.join(broadcast_if_small(limits), "pool").drop("pool", "pools").checkpoint()
 
 
 def _concentrate(rows: DataFrame, limits: DataFrame) -> DataFrame:
@@ -117,9 +129,12 @@ def _concentrate(rows: DataFrame, limits: DataFrame) -> DataFrame:
         "pool", *names, F.round(F.log1p(squared_distance({x: F.col(x) for x in names})) * grid).alias("d"))
     cut = near.groupBy("pool").agg(F.percentile("d", KEPT_SHARE).alias("cut")).checkpoint()
     kept = near.join(broadcast_if_small(cut), "pool").where(F.col("d") <= F.col("cut"))
+    # Few rows underestimate how far normal rows lie out; fitted to simulated normal rows.
+    n = F.count("*")
+    widened = CONSISTENCY * (1 + 22 / n + 340 / (n * n))
     out = kept.groupBy("pool").agg(
         *(F.avg(x).alias(f"m{i}") for i, x in enumerate(names)),
-        *((F.covar_pop(x, y) * CONSISTENCY + (VECTOR[x] ** 2 if x == y else 0)).alias(f"c{i}{j}")
+        *((F.covar_pop(x, y) * widened + (VECTOR[x] ** 2 if x == y else 0)).alias(f"c{i}{j}")
           for i, x in enumerate(names) for j, y in enumerate(names[:i + 1])))
     # Cholesky factor of the covariance, row by row.
     for i in range(len(names)):
@@ -141,8 +156,8 @@ def squared_distance(vector: dict[str, Column]) -> Column:
 def judge(stats: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add `distance` (squared) and `kept` to rows of `text_statistics`.
 
-    `kept` is false where `base_failed` is true or the distance exceeds `MAX_DISTANCE`. Where a
-    group has no limits, the distance is null and the base rules alone decide.
+    `kept` is false where `base_failed` is true or the distance exceeds `MAX_DISTANCE`. Without
+    limits, the distance is null and the base rules alone decide.
     """
     own = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same = (F.coalesce(F.col(lang), F.lit("")) == F.col("_lang")) & (F.coalesce(F.col(source), F.lit("")) == F.col("_source"))
