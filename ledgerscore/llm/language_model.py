@@ -1,13 +1,11 @@
 """Language-model scores of documents from a word-pair trie in Elias-Fano coded files.
 
 The probability of a word is that of its frequency, mixed with that after the word before it.
-Words are stored in a trie by the last word first: one level has the words with their counts and
-pointers to the next level, which has the words that precede each of them with a quantised gain.
-The trie is cut into shards by word. A shard's levels are monotone integer sequences in
-Elias-Fano code, in one file that readers map into memory one at a time.
-
-Pairs seen once are left out of the trie, as usual for n-gram models. They are counted like all
-others first, and their words keep their own probability.
+Words are stored in a trie by the last word first: one level has the words with their counts, the
+next has the words that precede each of them with rounded counts. An entry of the second level
+begins with its word's place in the first, which takes the place of pointers. The trie is cut into
+shards by word. A shard's levels are monotone integer sequences in Elias-Fano code, in one file;
+readers load one file at a time and search its levels in their coded form.
 """
 
 from __future__ import annotations
@@ -28,10 +26,10 @@ from ledgerscore.session import work_dir
 END = np.int64(1)
 PAIR_SHARE = 0.1
 DISCOUNT = 0.5
-MIN_PAIR_COUNT = 2
 WORDS_PER_SHARD = 500_000
-#: Gains are stored in steps of this many decades, as one byte.
-GAIN_STEP = 0.05
+PAIRS_PER_SHARD = 1_000_000
+#: Counts of pairs are stored in steps of this many decades, as one byte.
+COUNT_STEP = 0.05
 BEFORE_BITS = 40
 
 
@@ -43,23 +41,47 @@ def tokens(text: str | None) -> np.ndarray:
 
 def elias_fano(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     """A monotone sequence as packed low bits and a bitmap of high parts in unary code."""
-    low = max(0, int(math.log2(max(1, universe // max(1, len(values))))))
-    bits = (values[:, None] >> np.arange(low, dtype=np.uint64) & np.uint64(1)).astype(np.uint8)
+    # With up to 56 low bits, every value's low bits lie within eight bytes.
+    low = min(56, max(0, int(math.log2(max(1, universe // max(1, len(values)))))))
+    bits = np.empty((len(values), low), np.uint8)
+    for k in range(low):
+        bits[:, k] = values >> np.uint64(k) & np.uint64(1)
     high = (values >> np.uint64(low)).astype(np.int64) + np.arange(len(values))
     ones = np.zeros(int(high[-1]) + 1 if len(high) else 0, np.uint8)
     ones[high] = 1
-    return {"low": np.packbits(bits), "high": np.packbits(ones), "shape": np.array([len(values), low])}
-
-
-def decoded(coded: dict[str, np.ndarray]) -> np.ndarray:
-    """The sequence of an Elias-Fano code."""
-    n, low = map(int, coded["shape"])
-    high = np.flatnonzero(np.unpackbits(coded["high"]))[:n] - np.arange(n)
-    bits = np.unpackbits(coded["low"], count=n * low).reshape(n, low)
-    out = high.astype(np.uint64) << np.uint64(low)
-    for k in range(low):
-        out |= bits[:, k].astype(np.uint64) << np.uint64(k)
-    return out
+    return {"low": np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)), "high": np.packbits(ones), "shape": np.array([len(values), low])}
+
+
+class CodedSequence:
+    """An Elias-Fano code that is searched without decoding it."""
+
+    def __init__(self, coded: dict[str, np.ndarray]):
+        self.n, self.low = map(int, coded["shape"])
+        self.bytes = np.ascontiguousarray(coded["low"])
+        # Eight bytes from every byte on, as one overlapping view.
+        self.from_byte = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes, strides=(1,))
+        # The k-th zero of the bitmap ends the values with the high part k.
+        bits = np.unpackbits(coded["high"])
+        zeros = np.append(np.flatnonzero(bits == 0), len(bits))
+        self.ends = np.concatenate(([0], zeros - np.arange(len(zeros))))
+
+    def low_bits(self, at: np.ndarray) -> np.ndarray:
+        bit = at * self.low
+        return self.from_byte[bit >> 3] >> (bit & 7).astype(np.uint64) & np.uint64((1 << self.low) - 1)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or -1."""
+        high = np.minimum(values >> np.uint64(self.low), np.uint64(len(self.ends) - 1)).astype(np.int64)
+        start, end = self.ends[high], self.ends[np.minimum(high + 1, len(self.ends) - 1)]
+        out = np.full(len(values), -1)
+        open_ = np.flatnonzero(start < end)
+        start, end, want = start[open_], end[open_] - 1, values[open_] & np.uint64((1 << self.low) - 1)
+        while (start < end).any():
+            middle = (start + end) >> 1
+            below = self.low_bits(middle) < want
+            start, end = np.where(below & (start < end), middle + 1, start), np.where(below, end, middle)
+        out[open_] = np.where(self.low_bits(start) == want, start, -1)
+        return out
 
 
 def _before_key(row: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -68,34 +90,34 @@ def _before_key(row: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 class TrieShard:
-    """One shard of the trie: exact counts of its words, and gains of its word pairs."""
+    """One shard of the trie: exact counts of its words, and rounded counts of its word pairs."""
 
     def __init__(self, data: bytes):
         parts = np.load(io.BytesIO(data))
-        level = lambda name: decoded({k: parts[f"{name}_{k}"] for k in ("low", "high", "shape")})
-        self.words, self.counts, self.pairs, self.gains = level("words"), parts["counts"], level("pairs"), parts["gains"]
+        level = lambda name: CodedSequence({k: parts[f"{name}_{k}"] for k in ("low", "high", "shape")})
+        self.words, self.counts, self.pairs, self.pair_counts = level("words"), parts["counts"], level("pairs"), parts["pair_counts"]
 
     @staticmethod
-    def packed(words: np.ndarray, counts: np.ndarray, pair_words: np.ndarray, before: np.ndarray, gains: np.ndarray) -> bytes:
+    def packed(words: np.ndarray, counts: np.ndarray, pair_words: np.ndarray, before: np.ndarray, pair_counts: np.ndarray) -> bytes:
         order = np.argsort(words.view(np.uint64))
         words = words.view(np.uint64)[order]
         keys = _before_key(np.searchsorted(words, pair_words.view(np.uint64)), before)
         keys, first = np.unique(keys, return_index=True)
         levels = {"words": elias_fano(words, 2**64), "pairs": elias_fano(keys, max(1, len(words)) << BEFORE_BITS)}
         out = io.BytesIO()
-        np.savez(out, counts=counts[order], gains=np.clip(np.round(gains[first] / GAIN_STEP), 0, 255).astype(np.uint8),
+        np.savez(out, counts=counts[order], pair_counts=np.round(np.log10(pair_counts[first]) / COUNT_STEP).astype(np.uint8),
                  **{f"{name}_{k}": v for name, level in levels.items() for k, v in level.items()})
         return out.getvalue()
 
     def lookup(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each word (0 if unknown), and the gain from the word before it."""
-        row = np.minimum(np.searchsorted(self.words, words.view(np.uint64)), len(self.words) - 1)
-        counts = np.where(self.words[row] == words.view(np.uint64), self.counts[row], 0)
-        if not len(self.pairs):
-            return counts, np.zeros(len(words))
-        keys = _before_key(row, before)
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return counts, np.where((self.pairs[at] == keys) & (counts > 0), self.gains[at] * GAIN_STEP, 0.0)
+        """How often each word occurs, and how often after the word before it (0 if never)."""
+        counts, pair_counts = np.zeros(len(words)), np.zeros(len(words))
+        row = self.words.find(words.view(np.uint64))
+        known = np.flatnonzero(row >= 0)
+        counts[known] = self.counts[row[known]]
+        at = self.pairs.find(_before_key(row[known], before[known]))
+        pair_counts[known[at >= 0]] = 10 ** (self.pair_counts[at[at >= 0]] * COUNT_STEP)
+        return counts, pair_counts
 
 
 def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,20 +149,13 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
     pairs.groupBy("word").agg(F.sum("n").alias("count")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     vocabulary, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    shards = max(1, math.ceil(vocabulary / WORDS_PER_SHARD))
+    shards = max(1, math.ceil(vocabulary / WORDS_PER_SHARD), math.ceil(pairs.count() / PAIRS_PER_SHARD))
 
     floor = DISCOUNT * vocabulary / (vocabulary + 1) if vocabulary else 1.0
-    own = (F.col("count") - DISCOUNT + floor) / total if total else F.lit(1.0)
-    after = F.col("n") / F.col("context")
-    gains = (
-        pairs.where(F.col("n") >= MIN_PAIR_COUNT).join(words, "word")
-        .join(words.select(F.col("word").alias("before"), F.col("count").alias("context")), "before")
-        .select("word", "before", F.log10(1 + PAIR_SHARE / (1 - PAIR_SHARE) * after / own).alias("gain"))
-    )
     shard = F.pmod("word", F.lit(shards)).alias("shard")
 
     def write(key: tuple, own_words: pd.DataFrame, own_pairs: pd.DataFrame) -> pd.DataFrame:
-        data = TrieShard.packed(*(own_words[c].to_numpy() for c in ("word", "count")), *(own_pairs[c].to_numpy() for c in ("word", "before", "gain")))
+        data = TrieShard.packed(*(own_words[c].to_numpy() for c in ("word", "count")), *(own_pairs[c].to_numpy() for c in ("word", "before", "n")))
         store, base = fs.FileSystem.from_uri(folder)
         part = f"{base}/trie/{key[0]}-{np.random.default_rng().integers(1 << 62)}"
         store.create_dir(f"{base}/trie")
@@ -149,7 +164,7 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
         store.move(part, f"{base}/trie/{key[0]}")
         return pd.DataFrame({"shard": [key[0]]})
 
-    written = words.select("*", shard).groupBy("shard").cogroup(gains.select("*", shard).groupBy("shard")).applyInPandas(write, "shard bigint")
+    written = words.select("*", shard).groupBy("shard").cogroup(pairs.select("*", shard).groupBy("shard")).applyInPandas(write, "shard bigint")
     present = {r[0] for r in written.collect()}
 
     @F.pandas_udf("n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
@@ -158,15 +173,17 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
         sizes = np.array([len(t) for t in found])
         word = np.concatenate(found)
         before = np.concatenate(([END], word[:-1]))
-        count, gain = np.zeros(len(word)), np.zeros(len(word))
+        count, pair = np.zeros(len(word)), np.zeros(len(word))
         home = word % shards
         store, base = fs.FileSystem.from_uri(folder)
         for k in sorted(present):
             at = np.flatnonzero(home == k)
             with store.open_input_file(f"{base}/trie/{k}") as f:
-                count[at], gain[at] = TrieShard(f.read()).lookup(word[at], before[at])
+                count[at], pair[at] = TrieShard(f.read()).lookup(word[at], before[at])
         plain = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
-        model = np.log10((np.maximum(count - DISCOUNT, 0) + floor) / max(total, 1)) + math.log10(1 - PAIR_SHARE) + gain
+        own = (np.maximum(count - DISCOUNT, 0) + floor) / max(total, 1)
+        # Every text ends in the same token, so the first word follows the last one.
+        model = np.log10((1 - PAIR_SHARE) * own + PAIR_SHARE * pair / np.maximum(np.roll(count, 1), 1))
         starts = np.cumsum(sizes) - sizes
         per_text = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame({"n_tokens": sizes, "n_known": per_text((count > 0).astype(np.int64)), "train_tokens": total,

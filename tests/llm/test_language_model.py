@@ -10,7 +10,10 @@ from ledgerscore.llm import language_model as lm
 @pytest.mark.parametrize("n", [0, 1, 2, 1000])
 def test_elias_fano_round_trip(n):
     values = np.sort(np.random.default_rng(n).integers(0, 2**63, n, dtype=np.uint64))
-    assert (lm.decoded(lm.elias_fano(values, 2**64)) == values).all()
+    coded = lm.CodedSequence(lm.elias_fano(values, 2**64))
+    assert (coded.find(values) == np.arange(n)).all()
+    absent = np.setdiff1d(np.concatenate((values + np.uint64(1), values - np.uint64(1), np.array([0, 2**64 - 1], np.uint64))), values)
+    assert (coded.find(absent) == -1).all()
 
 
 def test_base_scores_equal_plain_counts_and_copies_gain(spark, sf001):
@@ -29,6 +32,15 @@ def test_base_scores_equal_plain_counts_and_copies_gain(spark, sf001):
     assert sum(s.score for s in held_out) > sum(s.base_score for s in held_out)
 
 
+def test_pairs_seen_once_count(spark):
+    words = [f"w{i}" for i in range(50)]
+    docs = spark.createDataFrame([(" ".join(words),), (" ".join(reversed(words)),)], "text string")
+    known, unknown = (r.lm.score for r in lm.score_documents(docs, docs.limit(1)).collect())
+    own = (1 - lm.DISCOUNT + lm.DISCOUNT * 51 / 52) / 51
+    assert known == pytest.approx(51 * math.log10((1 - lm.PAIR_SHARE) * own + lm.PAIR_SHARE))
+    assert unknown == pytest.approx(51 * math.log10((1 - lm.PAIR_SHARE) * own))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (1, "", 0), (2, "a " * 100_000, 0), (None, "a b", 0)], "doc_id long, text string, lm int")
     got = [r.lm for r in lm.score_documents(docs, docs).collect()]
