@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerscore.session import work_dir
 
-#: Lines with fewer words are never removed.
-MIN_WORDS = 3
+#: Lines without a word only set others apart and are never removed.
+MIN_WORDS = 1
 #: Lines with fewer words are only removed as exact repeats: one word is too large a part of them.
 NEAR_WORDS = 10
 #: Columns with the keys of a line's halves.
@@ -129,7 +129,7 @@ def _line_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({
                 "row": part["row"].to_numpy()[found.row], "doc": part["doc"].array[found.row], "number": found.number,
                 "line": found.hash.view(np.int64), "words": found.count,
-            } | dict(zip(HALVES, found.half_keys().view(np.int64))))
+            } | dict(zip(HALVES, np.where(found.count >= NEAR_WORDS, found.half_keys().view(np.int64), 0))))
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -218,7 +218,7 @@ def _near_lines(source: DataFrame, lines: DataFrame, firsts: DataFrame, folder:
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of `docs` without its repeated lines, and `lines_removed` (bigint).
 
-    Lines under `MIN_WORDS` words stay. A text may end up empty; a null text stays null. Rows that
+    Lines without a word stay. A text may end up empty; a null text stays null. Rows that
     repeat both key and text count as one document, so they keep the same lines.
     """
     gone = repeated_lines(docs, key, text).withColumnRenamed("row", "_row").withColumnRenamed("gone", "_gone")

@@ -50,6 +50,12 @@ def test_equals_comparing_all_lines(spark):
     assert sum(len(t) for _, t in result) < 0.8 * sum(len(t) for _, t in rows)
 
 
+def test_short_lines_go_as_exact_repeats(spark):
+    docs = spark.createDataFrame([(1, "yes\nread more\n\nyes"), (2, "read  more\nread\n\n \nno")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert got == [(1, "yes\nread more\n", 1), (2, "read\n\n \nno", 1)]
+
+
 def test_within_one_word():
     for a, b in [("a b c", "a b c"), ("a b c", "a c"), ("b c", "a b c"), ("a b c", "a x c"), ("a b", "b a"), ("a b c d", "a d"), ("", "x"), ("x y x", "y x y")]:
         assert line_dedup.within_one_word(a, b) == line_dedup.within_one_word(b, a) == (distance(a, b) <= 1)
