@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over the text tables `documents`, `pages` and `benchmark`."""
+"""Ready-to-run jobs over the tables `documents`, `pages`, `benchmark` and `embeddings`."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import decontamination, html_extraction, language_id, language_model, line_dedup, quality, sentencepiece_codec, sharding, simhash
+from ledgerscore.llm import (
+    bpe_codec, decontamination, html_extraction, language_id, language_model, line_dedup, quality, sentencepiece_codec, sharding, simhash,
+    token_alignment, whitening,
+)
 from ledgerscore.session import ensure_checkpoint_dir
 from ledgerscore.sources.tables import table_path
 
@@ -87,3 +90,28 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of every document; one fold of the documents is held out from training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
     return language_model.score_documents(docs, docs.where(~F.col("held_out"))).select("doc_id", "held_out", "lm.*")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of every document's word-based BPE ids and decoded text."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe_codec.encode_and_decode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    return found.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("tokens.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its eight leading whitened components."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens line up in two tokenizers, with a digest of the aligned groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                         os.path.join(folder, "piece_bpe_32k.model"), digest_groups=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
