@@ -5,8 +5,8 @@ that stay balanced when one wallet holds a large share of all rows:
 
 * order-dependent helpers (gaps, repeats, cycles, rolling spread) come from the skew-safe
   ordered history in `ordering.with_previous`;
-* distinct counts and per-value counts use two-level aggregation (wallet and action, wallet
-  and asset, wallet and date first), so partial aggregation collapses rows before any shuffle;
+* distinct counts and per-value counts come from one table of counts per wallet and action, asset
+  or date, so partial aggregation collapses rows before any shuffle;
 * medians are exact order statistics from range-ranked rows (`ordering.medians`), or
   mergeable sketches (`percentile_approx`) in the approximate variant.
 """
@@ -68,7 +68,7 @@ DEFAULT_ORDER = ("ts", "seq")
 
 
 def event_helpers(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER,
-                  hot_rows: int = ordering.DEFAULT_HOT_ROWS) -> DataFrame:
+                  hot_rows: int | None = ordering.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per-row helper values of each wallet's ordered history.
 
     hour, weekday (Monday 0) and date of ts; gap_s since the previous row; is_repeat (action
@@ -113,41 +113,19 @@ def reserve_counts(tx: DataFrame) -> DataFrame:
     return tx.groupBy("wallet", "reserve").agg(F.count(F.lit(1)).alias("events"))
 
 
-def activity_grain(tx: DataFrame) -> DataFrame:
-    """Rows and volume per wallet, action, asset and date: one partial aggregation of the log
-    from which the per-action, per-asset and per-date summaries are all derived."""
-    return tx.groupBy("wallet", "action", "reserve", F.to_date("ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("amount").alias("volume"))
-
-
-def _action_summary(grain: DataFrame) -> DataFrame:
-    ac = grain.groupBy("wallet", "action").agg(F.sum("events").alias("events"), F.sum("volume").alias("volume"))
-
-    def n(a):
-        return F.sum(F.when(F.col("action") == a, F.col("events")).otherwise(F.lit(0)))
-
-    def v(a):
-        return F.sum(F.when(F.col("action") == a, F.col("volume")).otherwise(F.lit(0.0)))
-
-    return ac.groupBy("wallet").agg(
-        F.count(F.lit(1)).alias("unique_actions"),
-        n(DEPOSIT).alias("n_deposit"), n(BORROW).alias("n_borrow"), n(REPAY).alias("n_repay"),
-        n(REDEEM).alias("n_redeem"), n(LIQUIDATION).alias("n_liquidation"),
-        v(DEPOSIT).alias("v_deposit"), v(BORROW).alias("v_borrow"), v(REPAY).alias("v_repay"),
-    )
-
-
-def _reserve_summary(grain: DataFrame) -> DataFrame:
-    rc = (grain.filter(F.col("reserve").isNotNull()).groupBy("wallet", "reserve")
-          .agg(F.sum("events").alias("events")))
-    return rc.groupBy("wallet").agg(F.count(F.lit(1)).alias("unique_reserves"),
-                                    F.max("events").alias("top_reserve_n"))
+def _value_summary(tx: DataFrame) -> DataFrame:
+    """Per wallet: distinct actions and assets, rows of its top asset, and spread of its daily rows."""
+    values = {"action": F.col("action"), "reserve": F.col("reserve"), "date": F.to_date("ts").cast("string")}
+    held = tx.select("wallet", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()])))
+    counted = held.filter(F.col("value").isNotNull()).groupBy("wallet", "kind", "value").agg(F.count(F.lit(1)).alias("events"))
 
+    def of(kind: str) -> F.Column:
+        return F.when(F.col("kind") == kind, F.col("events"))
 
-def _daily_summary(grain: DataFrame) -> DataFrame:
-    daily = grain.groupBy("wallet", "date").agg(F.sum("events").alias("events"))
-    return daily.groupBy("wallet").agg(
-        F.stddev_samp("events").alias("day_std"), F.avg("events").alias("day_mean"))
+    return counted.groupBy("wallet").agg(
+        F.count(of("action")).alias("unique_actions"),
+        F.count(of("reserve")).alias("unique_reserves"), F.max(of("reserve")).alias("top_reserve_n"),
+        F.stddev_samp(of("date")).alias("day_std"), F.avg(of("date")).alias("day_mean"))
 
 
 def _history_summary(helpers: DataFrame, approx_medians: bool, accuracy: int) -> DataFrame:
@@ -167,6 +145,9 @@ def _history_summary(helpers: DataFrame, approx_medians: bool, accuracy: int) ->
         F.count_if("is_cycle").alias("n_cycle"),
         F.avg("roll_std").alias("roll_std_mean"),
     ]
+    for name, action in {"deposit": DEPOSIT, "borrow": BORROW, "repay": REPAY, "redeem": REDEEM, "liquidation": LIQUIDATION}.items():
+        is_action = F.col("action") == action
+        aggs += [F.count_if(is_action).alias(f"n_{name}"), F.sum(F.when(is_action, F.col("amount")).otherwise(0.0)).alias(f"v_{name}")]
     if approx_medians:
         aggs += [F.percentile_approx("amount", 0.5, accuracy).alias("median_amount"),
                  F.percentile_approx("gap_s", 0.5, accuracy).alias("median_gap")]
@@ -186,13 +167,10 @@ def wallet_features(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER, ap
     rows use range-ranked order statistics. With approx_medians both medians come from mergeable
     quantile sketches (rank error about 1/accuracy) instead.
     """
-    helpers = event_helpers(tx, order_cols, hot_rows)
-    summary = _history_summary(helpers, approx_medians, accuracy)
-    grain = activity_grain(tx)
-    joined = (summary.join(_action_summary(grain), "wallet")
-              .join(_reserve_summary(grain), "wallet", "left")
-              .join(_daily_summary(grain), "wallet"))
-    if not approx_medians and not ordering.hot_groups(tx, "wallet", order_cols[0], hot_rows).isEmpty():
+    split = not ordering.hot_groups(tx, "wallet", hot_rows).isEmpty()
+    helpers = event_helpers(tx, order_cols, hot_rows if split else None)
+    joined = _history_summary(helpers, approx_medians, accuracy).join(_value_summary(tx), "wallet")
+    if split and not approx_medians:
         hot = helpers.filter(F.col(ordering.HOT))
         med_amount = ordering.medians(hot.select("wallet", "amount"), ["wallet"], "amount", "_hot_median_amount")
         med_gap = ordering.medians(hot.select("wallet", "gap_s").filter(F.col("gap_s").isNotNull()),
@@ -229,7 +207,7 @@ def _feature_projection(j: DataFrame) -> DataFrame:
         "deposit_to_borrow_ratio": F.col("v_deposit") / F.greatest(F.col("v_borrow"), floor_div),
         "repay_to_borrow_ratio": F.col("v_repay") / F.greatest(F.col("v_borrow"), floor_div),
         "net_position": F.col("v_deposit") - F.col("v_borrow") + F.col("v_repay"),
-        "unique_reserves": F.coalesce(F.col("unique_reserves"), F.lit(0)),
+        "unique_reserves": F.col("unique_reserves"),
         "reserve_concentration": F.when(F.col("top_reserve_n").isNull(), F.lit(1.0))
                                   .otherwise(F.col("top_reserve_n") / n),
         "unique_hours": F.bit_count(hour_bits),
@@ -270,7 +248,8 @@ def event_sequence(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER,
     reserve_n is null for a null asset; day_n is given on the first row of each date only.
     The counts come from two-level aggregates joined back on (wallet, asset) and (wallet, date).
     """
-    helpers = event_helpers(tx, order_cols, hot_rows)
+    split = not ordering.hot_groups(tx, "wallet", hot_rows).isEmpty()
+    helpers = event_helpers(tx, order_cols, hot_rows if split else None)
     rc = reserve_counts(tx).filter(F.col("reserve").isNotNull()).withColumnRenamed("events", "reserve_n")
     dc = daily_activity(tx).select("wallet", "date", F.col("events").alias("_day_events"))
     out = helpers.join(rc, ["wallet", "reserve"], "left").join(dc, ["wallet", "date"], "left")

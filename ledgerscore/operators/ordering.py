@@ -4,14 +4,15 @@ A wallet's history is its rows in a fixed order. Partitioning by wallet alone wo
 wallet (a bot holding a large share of all rows) into a single task. Both operators here split
 hot groups instead:
 
-* `with_previous` cuts every hot wallet (at least `hot_rows` rows) into contiguous time chunks of
-  about `hot_rows` rows and carries the last rows of each chunk into the next one through a small
-  per-chunk table, so lags and short row frames stay exact across chunk borders. The chunk of a
-  row is a pure function of the data, so any re-evaluation of the plan, such as after an executor
-  is lost, assigns the same chunks.
-* `positions` ranks values inside groups of any size by range-partitioning on (group, value) and
-  adding per-chunk row counts of earlier chunks. The narrow chunked rows are checkpointed once
-  to the shared checkpoint folder, so every branch of the plan reads the same chunk ids.
+* `with_previous` cuts every hot wallet (at least `hot_rows` rows) into slices of about `hot_rows`
+  rows and carries the last rows of each slice into the next one through a small per-slice table,
+  so lags and short row frames stay exact across the cuts. The cuts follow from counts per wallet
+  and time, so bursts are cut as finely as quiet times, and any re-evaluation of the plan, such as
+  after an executor is lost, cuts at the same places.
+* `positions` works on distinct values with their numbers of occurrences, so a value that most rows
+  share is one row. Values are ranked by range-partitioning on (group, value) and adding the counts
+  of earlier partitions. The partitioned values are checkpointed once to the shared checkpoint
+  folder, so every branch of the plan reads the same partition ids.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.timestamps import seconds_between
 from ledgerscore.session import ensure_checkpoint_dir
 
 CHUNK = "_chunk"
@@ -29,56 +29,62 @@ HOT = "_hot"
 # Wallets with at least this many rows are split into chunks of about this many rows.
 DEFAULT_HOT_ROWS = 100_000
 
-_EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+def hot_groups(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with at least hot_rows rows: one row per key, at most rows / hot_rows in all."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= hot_rows).select(key)
 
-def hot_groups(df: DataFrame, key: str, time_col: str, hot_rows: int, tie_col: str | None = None) -> DataFrame:
-    """Per-key row count, time range and tie-column range for keys with at least hot_rows rows.
 
-    The count is a partial aggregation (one row per key and map task before the shuffle); the
-    result has at most rows / hot_rows entries.
+def _rows_before(df: DataFrame, key: str, time_col: str, tie_col: str | None) -> DataFrame:
+    """Per key and time: rows at earlier times, rows at this time and the range of their tie column.
+
+    Running sums are taken over the days of a key and over the times of one day, so that no task
+    holds all times of a key.
     """
-    t = seconds_between(F.col(time_col), F.expr(_EPOCH_SQL))
     tie = F.col(tie_col).cast("double") if tie_col else F.lit(0.0)
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"),
-                 F.min(tie).alias("_s0"), F.max(tie).alias("_s1"))
-            .filter(F.col("_n") >= hot_rows))
+    times = (df.groupBy(key, time_col)
+             .agg(F.count(F.lit(1)).alias("_rows"), F.min(tie).alias("_low"), F.max(tie).alias("_high"))
+             .withColumn("_day", F.to_date(time_col)))
+    earlier = (Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(key).orderBy("_day").rowsBetween(*earlier)
+    in_day = Window.partitionBy(key, "_day").orderBy(time_col).rowsBetween(*earlier)
+    days = (times.groupBy(key, "_day").agg(F.sum("_rows").alias("_of_day"))
+            .select(key, "_day", F.coalesce(F.sum("_of_day").over(by_day), F.lit(0)).alias("_days_before")))
+    before = F.col("_days_before") + F.coalesce(F.sum("_rows").over(in_day), F.lit(0))
+    return times.join(days, [key, "_day"]).select(key, time_col, before.alias("_before"), "_rows", "_low", "_high")
 
 
 def with_chunks(df: DataFrame, key: str, time_col: str, hot_rows: int, tie_col: str | None = None) -> DataFrame:
     """Add `_hot` and `_chunk`: 0 for ordinary keys, a slice of about hot_rows rows for hot keys.
 
-    Slices are contiguous in time, so chunk order follows row order, and equal times share a
-    chunk. A hot key whose rows all share one time is sliced by the numeric tie column instead,
-    which is then the row order. The join with the hot-key table is left to the optimizer: a
-    broadcast when its measured size is small, otherwise a shuffle join whose skewed partitions
-    adaptive execution splits.
+    A slice ends after every hot_rows rows in time order, so slice order follows row order. Rows
+    that share one time are cut by the numeric tie column, which is then the row order: evenly
+    over its range. Joins are left to the optimizer: a broadcast when the measured size is small,
+    otherwise a shuffle join whose skewed partitions adaptive execution splits.
     """
-    hot = hot_groups(df, key, time_col, hot_rows, tie_col)
-    t = seconds_between(F.col(time_col), F.expr(_EPOCH_SQL))
-    tie = F.col(tie_col).cast("double") if tie_col else F.lit(0.0)
-    slices = F.ceil(F.col("_n") / F.lit(float(hot_rows)))
-    span = F.col("_t1") - F.col("_t0")
-    tie_span = F.col("_s1") - F.col("_s0")
-    by_time = F.floor((t - F.col("_t0")) / F.when(span > 0, span).otherwise(F.lit(1.0)) * slices)
-    by_tie = F.floor((tie - F.col("_s0")) / (tie_span + F.lit(1.0)) * slices)
-    raw_chunk = F.when(span > 0, by_time).otherwise(by_tie)
-    chunk = F.least(raw_chunk, slices - 1).cast("bigint")
-    joined = df.join(hot, key, "left")
-    return (joined.withColumn(HOT, F.col("_n").isNotNull())
-            .withColumn(CHUNK, F.when(F.col(HOT), chunk).otherwise(F.lit(0).cast("bigint")))
-            .drop("_n", "_t0", "_t1", "_s0", "_s1"))
+    busy = df.join(hot_groups(df, key, hot_rows), key, "left_semi")
+    joined = df.join(_rows_before(busy, key, time_col, tie_col), [key, time_col], "left")
+    tie = F.col(tie_col).cast("double") if tie_col else F.col("_low")
+    within = (tie - F.col("_low")) / (F.col("_high") - F.col("_low") + F.lit(1.0)) * F.col("_rows")
+    chunk = F.floor((F.col("_before") + F.coalesce(within, F.lit(0.0))) / F.lit(float(hot_rows)))
+    return (joined.withColumn(HOT, F.col("_before").isNotNull())
+            .withColumn(CHUNK, F.coalesce(chunk, F.lit(0)).cast("bigint"))
+            .drop("_before", "_rows", "_low", "_high"))
 
 
 def with_previous(df: DataFrame, order_cols: Sequence[str], lags: Mapping[str, int], key: str = "wallet",
-                  hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                  hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add prev<k>_<col> columns: the value of col on the k-th preceding row of the key's history.
 
     lags maps a column to how many preceding rows are needed (1 for a gap, 4 for a 5-row frame).
     The first order column must be the event time. A value is null when fewer rows precede. Rows
     equal in every order column keep an arbitrary order among themselves. Also keeps `_hot`.
+    Without hot_rows no key is split, which is cheaper where none is hot.
     """
+    if hot_rows is None:
+        w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_cols])
+        return df.withColumns({HOT: F.lit(False)} | {
+            f"prev{k}_{col}": F.lag(col, k).over(w) for col, k_max in lags.items() for k in range(1, k_max + 1)})
     depth = max(lags.values())
     tie_col = order_cols[1] if len(order_cols) > 1 else None
     chunked = with_chunks(df, key, order_cols[0], hot_rows, tie_col)
@@ -112,30 +118,31 @@ def with_previous(df: DataFrame, order_cols: Sequence[str], lags: Mapping[str, i
 
 
 def positions(df: DataFrame, keys: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
-    """Rows of (keys..., value) with `_rank`, the 0-based position of the value in its group's
-    ascending order, and `_n`, the group's size. Nulls in `value` must be removed first.
+    """Distinct (keys..., value) with `_first`, the 0-based position of the value's first occurrence
+    in its group's ascending order, `_count`, its occurrences, and `_n`, the group's rows. Nulls in
+    `value` must be removed first.
 
-    The rank is the row's position inside its range chunk plus the rows of the same group in
-    earlier chunks; the per-chunk counts form a table of at most one row per group and chunk.
+    Equal values are counted before anything is shuffled. The position is the number of occurrences
+    of smaller values inside the range partition plus those in earlier partitions.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
     # Without an explicit count, adaptive execution may merge small range partitions; merged
     # partitions still hold contiguous ranges. Range bounds are sampled per evaluation, so the
     # chunk ids are fixed by a reliable checkpoint before the two branches below read them.
-    narrow = df.select(*keys, value)
-    ranged = (narrow.repartitionByRange(num_partitions, *keys, value) if num_partitions
-              else narrow.repartitionByRange(*keys, value))
+    ranged = (counted.repartitionByRange(num_partitions, *keys, value) if num_partitions
+              else counted.repartitionByRange(*keys, value))
     chunked = ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint(eager=True)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(value)
-    local = chunked.withColumn("_local", F.row_number().over(w) - 1)
-    counts = chunked.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
+    smaller = Window.partitionBy(*keys, CHUNK).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("_local", F.coalesce(F.sum("_count").over(smaller), F.lit(0)))
+    counts = chunked.groupBy(*keys, CHUNK).agg(F.sum("_count").alias("_cnt"))
     w_before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*keys)
     offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w_before), F.lit(0)))
                .withColumn("_n", F.sum("_cnt").over(w_all)))
     return (local.join(offsets, [*keys, CHUNK])
-            .select(*keys, value, (F.col("_offset") + F.col("_local")).alias("_rank"), F.col("_n")))
+            .select(*keys, value, (F.col("_offset") + F.col("_local")).alias("_first"), "_count", "_n"))
 
 
 def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
@@ -143,24 +150,24 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str
     """Exact quantiles with linear interpolation per group: one row per group, one column per name.
 
     For sorted values v0..v(m-1), the p-quantile is at position h = p*(m-1), interpolated
-    between v[floor(h)] and v[ceil(h)]. Only the rows at those positions are kept before the
+    between v[floor(h)] and v[ceil(h)]. Only the values at those positions are kept before the
     final grouping, so every group reduces to a handful of rows.
     """
     ranked = positions(df.filter(F.col(value).isNotNull()), keys, value, num_partitions)
-    wanted: list[Column] = []
-    aggs: list[Column] = []
+
+    def holds(place: Column) -> Column:
+        return (F.col("_first") <= place) & (place < F.col("_first") + F.col("_count"))
+
+    keep, aggs = F.lit(False), []
     for name, p in probs.items():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
-        wanted += [F.col("_rank") == lo, F.col("_rank") == hi]
+        keep = keep | holds(lo) | holds(hi)
         aggs += [
-            F.max(F.when(F.col("_rank") == lo, F.col(value))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_rank") == hi, F.col(value))).alias(f"_{name}_hi"),
+            F.max(F.when(holds(lo), F.col(value))).alias(f"_{name}_lo"),
+            F.max(F.when(holds(hi), F.col(value))).alias(f"_{name}_hi"),
             F.max(h - lo).alias(f"_{name}_frac"),
         ]
-    keep = wanted[0]
-    for cond in wanted[1:]:
-        keep = keep | cond
     grouped = ranked.filter(keep).groupBy(*keys).agg(*aggs)
     outs = []
     for name in probs:

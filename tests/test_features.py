@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscore.operators import features, normalize, rules
+from ledgerscore.operators import features, normalize, ordering, rules
 from ledgerscore.sources.tables import read_protocol_txns
 
 T0 = dt.datetime(2021, 4, 1)
@@ -138,6 +138,16 @@ def test_hot_wallet_with_one_timestamp_is_split_exactly(spark):
     for wallet in whole:
         for col in features.FEATURE_COLUMNS:
             assert split[wallet][col] == pytest.approx(whole[wallet][col], abs=1e-12), (wallet, col)
-    from ledgerscore.operators import ordering
     chunks = ordering.with_chunks(tx, "wallet", "ts", 3, "seq").filter("wallet = 'burst'")
     assert chunks.select("_chunk").distinct().count() == 4
+
+
+def test_bursts_are_cut_by_row_count(spark):
+    """A single old row and a burst of 10,000 rows within 200 seconds; rows of one second differ in seq."""
+    tx = spark.range(10_001).select(F.lit("bot").alias("wallet"), F.col("id").alias("seq"), F.expr(
+        "if(id = 0, timestamp_ntz'2021-04-01 00:00:00', timestamp_ntz'2021-09-30 23:59:00' + make_dt_interval(0, 0, 0, id div 50))").alias("ts"))
+    chunks = ordering.with_chunks(tx, "wallet", "ts", 100, "seq")
+    sizes = [r["count"] for r in chunks.groupBy("_chunk").count().collect()]
+    assert len(sizes) == 101 and max(sizes) <= 101
+    order = chunks.orderBy("seq").agg(F.collect_list("_chunk")).first()[0]
+    assert order == sorted(order)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerscore.operators import isolation, scaling
+from ledgerscore.operators import isolation, ordering, scaling
 from ledgerscore.plans import scoring
 from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize
@@ -38,6 +38,19 @@ def test_constant_column_scales_to_zero(spark):
     assert {r.a for r in scaling.robust_scale(df, ["a"]).collect()} == {0.0}
 
 
+def test_quantiles_of_mostly_equal_values(spark):
+    """19 of 20 values are equal, also in a group of its own; they count each time but travel as one row."""
+    rng = np.random.default_rng(4)
+    values = np.where(rng.random(20_000) < 0.95, 0.0, rng.normal(0, 3, 20_000))
+    rows = spark.createDataFrame([("all" if i % 3 else "some", float(v)) for i, v in enumerate(values)] + [("some", None)], "g string, x double")
+    got = {r.g: (r.low, r.mid, r.top) for r in ordering.quantiles(rows, ["g"], "x", {"low": 0.01, "mid": 0.5, "top": 0.987}, 8).collect()}
+    for group, own in (("all", np.arange(20_000) % 3 > 0), ("some", np.arange(20_000) % 3 == 0)):
+        assert got[group] == pytest.approx(np.percentile(values[own], [1, 50, 98.7]), abs=1e-12)
+    ranked = ordering.positions(rows.dropna(), ["g"], "x", 8)
+    assert ranked.count() == rows.dropna().distinct().count() < 1_300
+    assert ranked.agg(F.sum("_count")).first()[0] == 20_000
+
+
 def test_isolation_forest_laws(spark):
     df = _points(spark)
     out = isolation.anomaly_scores(df, COLS, n_trees=50, seed=42).toPandas()

@@ -13,11 +13,13 @@ def _plan(df) -> str:
 
 
 def test_feature_plan_has_no_python_and_prunes_columns(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     tx = normalize.clean_protocol_log(read_protocol_txns(spark, sf001))
     plan = _plan(features.wallet_features(tx))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert not any(node in plan for node in PYTHON_NODES)
     schemas = re.findall(r"ReadSchema: struct<([^\]]*)>", plan)
-    assert schemas
+    assert len(schemas) == 2
     for schema in schemas:
         for unused in ("txHash", "network", "protocol", "blockNumber", "logIndex", "createdAt", "assetPriceUSD"):
             assert unused not in schema
