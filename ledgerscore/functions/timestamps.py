@@ -34,6 +34,12 @@ def epoch_to_ts(seconds: Column | str) -> Column:
     return F.when(ok, _epoch() + interval)
 
 
+def decimal_epoch_to_ts(seconds: Column) -> Column:
+    """Epoch seconds with a fraction to a zone-less timestamp, in the range of epoch_to_ts."""
+    return F.when(F.abs(seconds) <= F.lit(float(MAX_EPOCH_SECONDS)), _epoch() + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds.try_cast("decimal(18,6)")))
+
+
 def parse_text_ts(text: Column | str) -> Column:
     """Parse event-time text into a zone-less UTC timestamp; unreadable text gives null.
 

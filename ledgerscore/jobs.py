@@ -380,21 +380,37 @@ def json_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_drops.file_audit(read_json_drops(spark, data_dir))
 
 
-def score_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole scoring run over the received files; rejected files listed in a side table."""
-    drops = read_json_drops(spark, data_dir)
-    base = work_dir(spark, "score_json_drops")
-    results.write_table(json_drops.rejected_files(drops), os.path.join(base, "rejected_files"))
-    tx = normalize.require_rows(json_drops.json_transactions(drops))
-    feats = scoring.compute_features(tx, order_cols=("ts", "file_id", "position"))
+def _score_files(spark: SparkSession, drops: DataFrame, out_dir: str, ranking_name: str, analysis_name: str) -> DataFrame:
+    """Score the records of all readable files together; save ranking, analysis and rejected files."""
+    results.write_table(json_drops.rejected_files(drops), os.path.join(out_dir, "rejected_files"))
+    # Parsed once: features and models read the transactions several times.
+    staged = os.path.join(work_dir(spark, "json_transactions"), "transactions")
+    json_drops.json_transactions(drops).write.parquet(staged)
+    feats = scoring.compute_features(normalize.require_rows(spark.read.parquet(staged)), order_cols=("ts", "file_id", "position"))
     run = scoring.final_scores(feats)
-    scores_path = os.path.join(base, "scores")
+    scores_path = os.path.join(work_dir(spark, "json_scores"), "scores")
     run.scores.write.parquet(scores_path)
     saved = scoring.ScoringResult(run.features, spark.read.parquet(scores_path), run.model)
-    results.write_ranking_csv(saved.ranking(), os.path.join(base, "wallet_scores.csv"))
-    results.write_analysis_json(saved.analysis(), os.path.join(base, "analysis.json"))
+    ranking_path = os.path.join(out_dir, ranking_name)
+    results.write_ranking_csv(saved.ranking(), ranking_path)
+    results.write_analysis_json(saved.analysis(), os.path.join(out_dir, analysis_name))
     run.release()
-    return saved.ranking()
+    return results.read_ranking_csv(spark, ranking_path).orderBy(F.col("final_score").desc(), F.col("wallet"))
+
+
+def score_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole scoring run over the received files; rejected files listed in a side table."""
+    return _score_files(spark, read_json_drops(spark, data_dir), work_dir(spark, "score_json_drops"), "wallet_scores.csv", "analysis.json")
+
+
+def score_json_path(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """The whole scoring run over the JSON files under `path`, or over one file.
+
+    `out_dir` receives wallet_credit_scores.csv (the returned ranking), analysis_results.json and
+    rejected_files, each as a folder of part files. Results that are there already are kept: the
+    run then fails.
+    """
+    return _score_files(spark, json_drops.read_json_files(spark, path), out_dir, "wallet_credit_scores.csv", "analysis_results.json")
 
 
 # ---------------------------------------------------------------- all three sources together

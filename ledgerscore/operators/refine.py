@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-RF_DEFAULTS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=2, featureSubsetStrategy="all", cacheNodeIds=True,
+# With three rows on each side of a split, every node that is split has at least six, and so the five
+# that a split asks for.
+RF_DEFAULTS = dict(numTrees=100, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="all", cacheNodeIds=True,
                    subsamplingRate=1.0, bootstrap=True, maxBins=32, seed=42)
 
 BLEND_RULE_WEIGHT = 0.7

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import json_rules as ref
+from ledgerscore import jobs
 from ledgerscore.operators import normalize
 from ledgerscore.sources import indexer, json_drops
 from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns
@@ -172,3 +173,35 @@ def test_table_without_times_keeps_its_rows(spark):
     raw = spark.createDataFrame([("a", "deposit", "5", 1)], "account string, eventName string, amount_wei string, row_id long")
     assert indexer.clean_indexer_rows(raw).count() == 1
     assert indexer.resolve_columns(raw, as_of=AS_OF).first().ts == AS_OF
+
+
+def test_numeric_times_may_have_a_fraction(spark):
+    times = ["1617235200.0", "1.6172352e9", "1617235200.25", '"1617235200.0"', "1e300", "-0.5", '"1617235200"']
+    body = ",".join(f'{{"userWallet": "a", "action": "deposit", "timestamp": {t}}}' for t in times)
+    drops = spark.createDataFrame([(1, "p", f"[{body}]")], "file_id long, path string, body string")
+    start = dt.datetime(2021, 4, 1)
+    assert {r.position: r.ts for r in json_drops.json_transactions(drops, AS_OF).collect()} == {
+        0: start, 1: start, 2: start + dt.timedelta(seconds=0.25), 5: dt.datetime(1969, 12, 31, 23, 59, 59, 500000), 6: start}
+
+
+def test_files_from_a_path(spark, tmp_path):
+    """Made-up files: two layouts over several lines, one in a subfolder, an empty one and one that is no text."""
+    record = '{"userWallet": "%s",\n "action": "deposit", "timestamp": 1617235200}'
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "12.json").write_text("[" + record % "é" + ",\n" + record % "b" + "]", encoding="utf-8")
+    (tmp_path / "in" / "deep" / "late.txt").write_text(record % "c", encoding="utf-8")
+    (tmp_path / "in" / "13").write_bytes(b"")
+    (tmp_path / "in" / "14.json").write_bytes(b"[\xff\xfe]")
+    drops = json_drops.read_json_files(spark, str(tmp_path / "in"))
+    assert {r.file_id for r in json_drops.rejected_files(drops).collect()} == {14}
+    assert sorted(r.wallet for r in json_drops.json_transactions(drops).collect()) == ["b", "c", "é"]
+    assert {r.file_id for r in drops.collect()} > {12, 14}
+
+    out = tmp_path / "out"
+    ranking = jobs.score_json_path(spark, str(tmp_path / "in"), str(out)).collect()
+    assert {r.wallet: r.final_score for r in ranking}.keys() == {"b", "c", "é"}
+    assert sorted(p.name for p in out.iterdir()) == ["analysis_results.json", "rejected_files", "wallet_credit_scores.csv"]
+    single = jobs.score_json_path(spark, str(tmp_path / "in" / "12.json"), str(tmp_path / "single")).collect()
+    assert {r.wallet for r in single} == {"b", "é"}
+    with pytest.raises(normalize.NoValidTransactions):
+        jobs.score_json_path(spark, str(tmp_path / "in" / "13"), str(tmp_path / "none"))
