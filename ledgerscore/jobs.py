@@ -3,11 +3,14 @@
 Every job takes a SparkSession and the folder holding the raw Parquet tables
 (`protocol_txns`, `indexer_rows`, `json_drops`) and returns a DataFrame. Jobs that the scoring
 process defines with a side effect (a quarantine table, a ranking CSV, an analysis document)
-write it into a fresh folder under the session's checkpoint folder and return what was written.
+write it into the folder they are given, or else into a fresh one under the session's checkpoint
+folder, and return what was written. Jobs that continue earlier runs keep their tables there too.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize, report, rules, scaling
-from ledgerscore.plans import scoring
-from ledgerscore.session import work_dir
+from ledgerscore.plans import histories, reviews, saved_models, scoring
+from ledgerscore.session import lasting_dir, work_dir
 from ledgerscore.streaming import jobs as stream_jobs
 from ledgerscore.sources import results
 from ledgerscore.sources import indexer, json_drops
+from ledgerscore.sources.lasting import log_identity
 from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_protocol_txns, table_path
 
 def _finish(spark: SparkSession, run: scoring.ScoringResult, result: DataFrame, name: str,
@@ -139,10 +143,10 @@ def _model_free(spark: SparkSession, data_dir: str) -> scoring.ScoringResult:
     return scoring.model_free(scoring.compute_features(load_transactions(spark, data_dir)))
 
 
-def wallet_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-free ranking, also written as CSV with a header, best first."""
+def wallet_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Model-free ranking, also written to `out_dir` as CSV with a header, best first."""
     run = _model_free(spark, data_dir)
-    results.write_ranking_csv(run.ranking(), os.path.join(work_dir(spark, "ranking"), "wallet_scores.csv"))
+    results.write_ranking_csv(run.ranking(), os.path.join(out_dir or work_dir(spark, "ranking"), "wallet_scores.csv"))
     return _finish(spark, run, run.ranking(), "wallet_ranking", ranked=True)
 
 
@@ -223,9 +227,12 @@ def analysis_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read_analysis_json(spark, path)
 
 
-def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Band table rebuilt from the saved ranking CSV and analysis document."""
-    base = work_dir(spark, "report")
+def build_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Band table rebuilt from the saved ranking CSV and analysis document.
+
+    `out_dir` receives both, and the report's named metrics as the Parquet table report_metrics.
+    """
+    base = out_dir or work_dir(spark, "report")
     tx = load_transactions(spark, data_dir)
     run = scoring.model_free(scoring.compute_features(tx))
     doc = report.analysis_document(report.score_summary(run.scored_features()))
@@ -313,10 +320,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine.feature_importance(spark, run.model, feat_ops.FEATURE_COLUMNS)
 
 
-def score_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole run: final scores ranked best first; ranking CSV and analysis JSON written."""
+def score_wallets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole run: final scores ranked best first; ranking CSV and analysis JSON written to `out_dir`."""
     run = _full_run(spark, data_dir)
-    base = work_dir(spark, "score_wallets")
+    base = out_dir or work_dir(spark, "score_wallets")
     scores_path = os.path.join(base, "scores")
     run.scores.write.parquet(scores_path)
     saved = scoring.ScoringResult(run.features, spark.read.parquet(scores_path), run.model)
@@ -481,32 +488,107 @@ def log_files(data_dir: str) -> str:
     return f"{table_path(data_dir, 'protocol_txns')}*"
 
 
+def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of a stream over one log: its progress, state and tables."""
+    place = hashlib.sha256(log_files(data_dir).encode()).hexdigest()[:16]
+    return lasting_dir(spark, f"{name}-{place}-{log_identity(read_protocol_txns(spark, data_dir))}")
+
+
 def streaming_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning counts kept current while the log arrives as a stream."""
-    return stream_jobs.load_audit_stream(spark, log_files(data_dir), work_dir(spark, "stream_audit"))
+    return stream_jobs.load_audit_stream(spark, log_files(data_dir), _stream_dir(spark, "stream_audit", data_dir))
 
 
 def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-wallet daily rows and volume kept current from the stream."""
-    return stream_jobs.daily_activity_stream(spark, log_files(data_dir), work_dir(spark, "stream_daily"))
+    return stream_jobs.daily_activity_stream(spark, log_files(data_dir), _stream_dir(spark, "stream_daily", data_dir))
 
 
 def streaming_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's rule score and model-free score, kept current from the stream."""
-    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), work_dir(spark, "stream_scores"))
+    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), _stream_dir(spark, "stream_scores", data_dir))
     return stream_jobs.current_scores(spark, tables)
 
 
 def streaming_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live wallet counts per score band from the score stream."""
-    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), work_dir(spark, "stream_bands"))
+    tables = stream_jobs.rule_score_stream(spark, log_files(data_dir), _stream_dir(spark, "stream_bands", data_dir))
     return stream_jobs.current_bands(spark, tables)
 
 
 # ---------------------------------------------------------------- daily merge into a lasting table
 
 
-def daily_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore wallets once per ingest date and upsert them into a lasting score table."""
+def daily_score_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Rescore wallets once per ingest date and upsert them into a lasting score table.
+
+    A later run with the same table continues after the last date completed. By default the table
+    belongs to the log: it is found again as long as the log only grows.
+    """
     from ledgerscore.plans import daily_merge
-    return daily_merge.merge_daily(spark, read_protocol_txns(spark, data_dir), work_dir(spark, "daily_scores"))
+    raw = read_protocol_txns(spark, data_dir)
+    return daily_merge.merge_daily(spark, raw, table_dir or lasting_dir(spark, f"daily_scores-{log_identity(raw)}"))
+
+
+def _history_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> histories.HistoryStore:
+    """The store of wallet histories, up to date with the log."""
+    raw = read_protocol_txns(spark, data_dir)
+    store = histories.HistoryStore(spark, store_dir or lasting_dir(spark, f"histories-{log_identity(raw)}"))
+    store.update(raw)
+    return store
+
+
+def wallet_history_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every wallet's cleaned history from the lasting store, after adding the log's new ingest dates."""
+    return histories.with_positions(_history_store(spark, data_dir, store_dir).histories())
+
+
+def wallet_score_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The score of every wallet after each ingest date on which rows of it arrived, kept in a lasting table."""
+    store = _history_store(spark, data_dir, store_dir)
+    return histories.update_score_history(store, store.folder + "-scores")
+
+
+def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wallets that moved between score bands, or stayed in theirs, month by month."""
+    return histories.band_migration(normalize.require_rows(normalize.clean_protocol_log(read_protocol_txns(spark, data_dir), ingest_date=True)))
+
+
+# ---------------------------------------------------------------- saved models and reviews of the scores
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str, fit_date: dt.date = dt.date(2021, 8, 1), models_dir: str | None = None) -> DataFrame:
+    """Score wallets with rows ingested from `fit_date` on by models fitted on the rows before it.
+
+    The models are fitted and saved when `models_dir` is not given; later runs can name that folder
+    to score with the same models.
+    """
+    tx = normalize.clean_protocol_log(read_protocol_txns(spark, data_dir), ingest_date=True)
+    if models_dir is None:
+        models_dir = os.path.join(work_dir(spark, "models"), "fitted")
+        known = scoring.compute_features(normalize.require_rows(tx.filter(F.col("ingest_date") < F.lit(fit_date))))
+        saved_models.fit_models(known, models_dir)
+        known.unpersist()
+    active = tx.filter(F.col("ingest_date") >= F.lit(fit_date)).select("wallet").distinct()
+    feats = scoring.compute_features(tx.join(active, "wallet", "left_semi"))
+    return _finish(spark, scoring.ScoringResult(feats, feats), saved_models.score_wallets(feats, models_dir), "score_with_saved_models")
+
+
+def score_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2021, 7, 1)) -> DataFrame:
+    """Per score band of the wallets' histories before `cutoff`: how many were liquidated afterwards."""
+    return reviews.backtest(load_transactions(spark, data_dir), cutoff)
+
+
+def split_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that are scored as several wallets because their spelling varies."""
+    return reviews.split_wallets(load_transactions(spark, data_dir))
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of wallets with repeated deliveries, with every copy and with each record once."""
+    return reviews.redelivery_impact(read_protocol_txns(spark, data_dir))
+
+
+def asset_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, volume and share per wallet and asset."""
+    return reviews.asset_breakdown(load_transactions(spark, data_dir))

@@ -113,6 +113,7 @@ class IsolationForestModel:
     """Grown trees as flat node arrays, small enough to broadcast."""
 
     def __init__(self, nodes: pd.DataFrame, features: Sequence[str], psi: int, n_trees: int):
+        self.nodes = nodes
         self.features = list(features)
         self.psi = psi
         self.n_trees = n_trees

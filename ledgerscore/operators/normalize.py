@@ -39,11 +39,15 @@ def rejection_reason() -> F.Column:
     )
 
 
-def clean_protocol_log(raw: DataFrame) -> DataFrame:
-    """Canonical transactions: rows with a wallet, an action and a valid time; copies kept."""
+def clean_protocol_log(raw: DataFrame, ingest_date: bool = False) -> DataFrame:
+    """Canonical transactions: rows with a wallet, an action and a valid time; copies kept.
+
+    With ingest_date, each row also has the date on which it was received.
+    """
     typed = typed_protocol_rows(raw)
     kept = typed.filter(F.col("wallet").isNotNull() & F.col("action").isNotNull() & F.col("ts").isNotNull())
-    return kept.select("wallet", "action", "reserve", "amount", "ts", F.col("record_id").alias("seq"))
+    return kept.select("wallet", "action", "reserve", "amount", "ts", F.col("record_id").alias("seq"),
+                       *([F.to_date("createdAt").alias("ingest_date")] if ingest_date else []))
 
 
 def require_rows(tx: DataFrame) -> DataFrame:

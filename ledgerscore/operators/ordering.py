@@ -117,6 +117,24 @@ def with_previous(df: DataFrame, order_cols: Sequence[str], lags: Mapping[str, i
     return out.drop("_before", "_pos", CHUNK)
 
 
+def numbered(df: DataFrame, order_cols: Sequence[str], name: str = "position", key: str = "wallet",
+             hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Add each row's place in its key's history, from 1 and without gaps.
+
+    Rows of a hot key are numbered within their slice, after the rows of earlier slices. The order
+    columns are the event time and, if times repeat, a numeric tie column.
+    """
+    order = [F.col(c) for c in order_cols]
+    if hot_groups(df, key, hot_rows).isEmpty():
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
+    chunked = with_chunks(df, key, order_cols[0], hot_rows, order_cols[1] if len(order_cols) > 1 else None)
+    earlier = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = chunked.groupBy(key, CHUNK).agg(F.count(F.lit(1)).alias("_rows")).select(
+        key, CHUNK, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(key, CHUNK).orderBy(*order)) + F.col("_before")
+    return chunked.join(before, [key, CHUNK]).withColumn(name, place.cast("bigint")).drop("_before", HOT, CHUNK)
+
+
 def positions(df: DataFrame, keys: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
     """Distinct (keys..., value) with `_first`, the 0-based position of the value's first occurrence
     in its group's ascending order, `_count`, its occurrences, and `_n`, the group's rows. Nulls in

@@ -36,7 +36,12 @@ def robust_scale(features: DataFrame, columns: Sequence[str], approx: bool = Fal
     An interquartile range of 0 divides by 1, so a constant column scales to 0. The statistics
     form one row of three numbers per feature, which is broadcast to every wallet.
     """
-    quart = feature_quartiles(features, columns, approx, accuracy)
+    return apply_scaling(features, columns, feature_quartiles(features, columns, approx, accuracy), keep)
+
+
+def apply_scaling(features: DataFrame, columns: Sequence[str], quartiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Scale features by quartiles from `feature_quartiles`, which may be those of other wallets."""
+    quart = quartiles
     one_row = quart.agg(F.map_from_entries(F.collect_list(
         F.struct("feature", F.struct("q1", "q2", "q3")))).alias("_stats"))
     joined = ordering.attach_row(features, one_row)

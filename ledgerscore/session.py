@@ -59,6 +59,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "ledgerscore", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that later runs continue, inside the shared checkpoint folder.
+
+    Unlike `work_dir` it is the same in every application that has the same spark.checkpoint.dir.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return os.path.join(base, "ledgerscore", "tables", name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
