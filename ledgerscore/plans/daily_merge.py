@@ -8,6 +8,9 @@ wallets, plus a completion marker; the current table keeps, per wallet, the row
 date. Rerunning a date rewrites its folder with the same rows, so the table does not change, and
 a stopped job resumes from the first date without a marker.
 
+Cleaned histories lie in a store beside the upserts, so a run reads the new rows of the log and the
+buckets of the wallets they belong to.
+
 When several dates are pending (a first load, or a job that fell behind), catch-up mode runs
 them as one step: every wallet changed on any pending date is rescored from all rows ingested
 up to the end of the last pending date, with last_date its latest pending ingest date, and every
@@ -23,8 +26,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.operators import features as feat_ops
-from ledgerscore.operators import normalize, rules
+from ledgerscore.plans.histories import HistoryStore, rule_scores
 
 MARKER = "_COMPLETED"
 
@@ -60,17 +62,12 @@ def run_dates(spark: SparkSession, raw: DataFrame, table_dir: str, first: _dt.da
     Scores use every row ingested up to the end of `last`; last_date is the wallet's latest
     ingest date in the range. Every date of the range is then marked complete.
     """
-    end = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
-    ingested = raw.filter(F.col("createdAt") < F.lit(end))
-    history = normalize.clean_protocol_log(ingested)
-    typed = normalize.typed_protocol_rows(ingested.filter(F.col("createdAt") >= F.lit(
-        _dt.datetime.combine(first, _dt.time()))))
-    kept = typed.filter(normalize.rejection_reason().isNull())
-    changed = kept.groupBy("wallet").agg(F.max(F.to_date("createdAt")).alias("last_date"))
-    touched = history.join(changed.select("wallet"), "wallet", "left_semi")
-    scores = (rules.base_scores(feat_ops.wallet_features(touched))
-              .join(changed, "wallet")
-              .select("wallet", rules.round_score(F.col("base_score")).alias("final_score"), "last_date"))
+    store = HistoryStore(spark, os.path.join(table_dir, "histories"))
+    store.update(raw, last)
+    arrived = store.read().filter(F.col("ingest_date").between(F.lit(first), F.lit(last)))
+    changed = arrived.groupBy("wallet").agg(F.max("ingest_date").alias("last_date"))
+    touched = store.histories(changed).filter(F.col("ingest_date") <= F.lit(last))
+    scores = rule_scores(touched).join(changed, "wallet")
     folder = _date_folder(table_dir, last)
     scores.write.mode("overwrite").parquet(folder)
     day = first

@@ -7,7 +7,8 @@ wallet and date), which is bounded by the number of wallets and active dates, no
 * `load_audit_stream` and `daily_activity_stream` use Spark's stateful streaming aggregation;
   every micro-batch writes the complete current result, replacing the previous snapshot.
 * `rule_score_stream` uses foreachBatch: each batch is cleaned and appended to a history table
-  under its batch id, the wallets it touched are rescored from their whole history, and the new
+  under its batch id, in buckets of wallets; the wallets it touched are rescored from their whole
+  history, read from their buckets, and the new
   scores and the band moves (old band -1, new band +1) are written under the same batch id. A
   replayed batch overwrites its own folder, so restarts never double-count.
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerscore import schemas
 from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize, report, rules
+from ledgerscore.plans.histories import HistoryStore
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -146,10 +148,16 @@ def _score_batch(tables: ScoreTables, order_cols=feat_ops.DEFAULT_ORDER):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cleaned = normalize.clean_protocol_log(batch)
-        cleaned.write.mode("overwrite").parquet(_batch_folder(tables.history, batch_id))
-        history = spark.read.parquet(tables.history).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        changed = cleaned.select("wallet").distinct()
-        touched = history.join(changed, "wallet", "left_semi")
+        folder = _batch_folder(tables.history, batch_id)
+        (cleaned.withColumn("bucket", HistoryStore.bucket()).hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+        if spark.read.schema("wallet string").parquet(folder).isEmpty():
+            return
+        changed = spark.read.parquet(folder).select("wallet", "bucket").distinct()
+        # Only the buckets of the batch's wallets are read again.
+        needed = [r[0] for r in changed.select("bucket").distinct().collect()]
+        history = spark.read.parquet(tables.history).filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed))
+        touched = history.drop("batch_id", "bucket").join(changed, "wallet", "left_semi")
         feats = feat_ops.wallet_features(touched, order_cols)
         fresh = rules.base_scores(feats).select(
             "wallet", "base_score", rules.round_score(F.col("base_score")).alias("final_score"))
