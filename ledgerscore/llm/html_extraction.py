@@ -72,6 +72,13 @@ LABELLED_BLOCKS = """
  0  24   0   30   0   36   5  1
  0  18   0   60   0   45   0  1
  0  13   0   75   0   20   0  1
+ 0  66   0   65   0    0   0  1
+ 0  60   0    0   0    0   0  1
+ 0  28   0   30   0    0   0  1
+ 0   1 100    0   0  200   0  0
+ 0   1 100   90   0    0   0  0
+ 0  30 100   30 100   30 100  0
+ 0  25 100    0   0   40 100  0
  0   8   0   40   0   62   0  1
  0   7   0    2 100   58   0  1
  0   5   0   90   0   33   0  1
@@ -153,10 +160,13 @@ def _region(tag: str, rest: str, around: int) -> int:
     """The region kind that an element opens inside a region of kind `around`."""
     if around < 0 or tag in AROUND or tag == "header" and around < 1:
         return -1
+    if tag in ARTICLE and not HIDDEN.search(rest):
+        # Names of an article tell how the page looks around it, such as has-sidebar.
+        return 1
     names = " ".join("".join(x) for x in NAMES.findall(rest)).lower()
     if HIDDEN.search(rest) or tag not in ("html", "body") and AROUND_WORDS.intersection(re.split(r"[^a-z]+", names)):
         return -1
-    return 1 if tag in ARTICLE else around
+    return around
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5):

@@ -9,7 +9,6 @@ rejected: it is likely in none of the languages.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -52,7 +50,7 @@ class LanguageModel:
         return _unit(np.log1p(counts) * self.idf)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if any(map(str.isalpha, t or ""))]
         out = pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0, "rejected": True})
         for at in range(0, len(known), 512):
             part = known[at:at + 512]

@@ -73,3 +73,23 @@ def test_document_lengths(spark, tmp_path, block):
         want += [(name, i, len(d)) for i, d in enumerate(docs)]
     got = token_files.document_lengths(spark.read.format("binaryFile").load(str(tmp_path)), end, block_tokens=block)
     assert sorted((r.path.rsplit("/", 1)[1], r.ordinal, r.n_tokens) for r in got.collect()) == sorted(want)
+
+
+def test_names_of_articles_do_not_rule_them_out():
+    """Made-up pages: class names that speak of the page around the article, and plain blocks up to the page's end."""
+    words = " ".join(["word"] * 65)
+    for opening in ('<main class="has-sidebar">', '<article class="post comments-open">'):
+        assert html_extraction.main_text(f"<body>{opening}<p>{words}</p>") == words
+    assert html_extraction.main_text("<body>" + f"<div>{words}</div>" * 5) == "\n".join([words] * 5)
+
+
+def test_the_tree_weighs_links_and_word_counts():
+    words = " ".join(["word"] * 30)
+    assert html_extraction.main_text(f"<div>{words}</div>" * 3) == "\n".join([words] * 3)
+    assert html_extraction.main_text(f"<div><a>{words}</a></div>" * 3) == ""
+    assert html_extraction.main_text("<div>two words</div>" * 3) == ""
+
+
+def test_texts_without_letters_have_no_language():
+    model = language_id.LanguageModel(np.ones(language_id.DIMENSIONS), np.ones((1, language_id.DIMENSIONS)), ["en"], np.zeros(1))
+    assert model.predict([None, "", "½ ² 12 !", "½ a", "中"])["lang"].tolist() == ["und", "und", "und", "en", "en"]
