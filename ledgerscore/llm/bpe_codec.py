@@ -14,6 +14,8 @@ more than encoding a chunk once in each worker that meets it.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,17 +24,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: A cut depends on this many characters before it, and comes after one in `CUT_EVERY` on average.
 HASHED_CHARACTERS = 8
 CUT_EVERY = 128
 CACHED_CHUNKS = 50_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 #: Longer chunks and words are encoded every time.
 CACHED_LENGTH = 2_000
 #: Characters whose ids and decoded text are held at once, unless one text is longer.
 CHARACTERS_AT_ONCE = 2_000_000
 
+#: Words of these letters and signs look the same in every normal form and always split in two there.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([,.;:!?]*)")
+
 
 def content_cuts(text: str) -> list[int]:
     """Where a text is cut, first and last place included."""
@@ -75,12 +82,25 @@ class ChunkCodec:
         if self.library_ids("a \n a") != 2 * self.library_ids("a") or any(" " in t.content for t in self.tokenizer.get_added_tokens_decoder().values()):
             raise ValueError("only tokenizers that drop white space are supported")
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.words = _Cache(lambda w: np.array(self.library_ids(w), "<u4").tobytes(), CACHED_WORDS)
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{LETTERS}]", c)]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.lower = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in letters}
+        self.plain = all(self._plain_ids("a" + c, "?!") == self.library_ids(f"a{c}?!") for c in letters)
+        self.words = _Cache(self._word, CACHED_WORDS)
         self.chunks = _Cache(self._chunk, CACHED_CHUNKS)
 
     def library_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_ids(self, letters: str, signs: str) -> list[int]:
+        """The ids of a plain word, without the tokenizer's costly analysis of texts in general."""
+        merged = self.tokenizer.model.tokenize(letters.translate(self.lower))
+        return [t.id for t in (merged + self.tokenizer.model.tokenize(signs) if signs else merged)]
+
+    def _word(self, word: str) -> bytes:
+        plain = self.plain and PLAIN_WORD.fullmatch(word)
+        return array("I", self._plain_ids(*plain.groups()) if plain else self.library_ids(word)).tobytes()
+
     def _chunk(self, chunk: str) -> tuple[str, bytes | None, str]:
         """The text before the first white space, the ids up to the last, and the text behind it.
 
@@ -102,7 +122,7 @@ class ChunkCodec:
                 ids += self.words["".join(join)], inner
                 join = [after]
         ids.append(self.words["".join(join)])
-        return np.frombuffer(b"".join(ids), "<u4")
+        return np.frombuffer(b"".join(ids), np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the tokenizer gives for ids, special tokens included."""
