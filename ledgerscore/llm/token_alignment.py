@@ -155,16 +155,16 @@ def planes_of(block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def pair_counts(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's pairs, with the documents that link them and the number of links."""
     pairs = np.frombuffer(block.pairs, "<i8")
-    places, merged, links = np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros(len(pairs), np.int64)
-    for worth, place, bits in planes_of(block):
-        np.add.at(links, place // block.width, worth * np.bitwise_count(bits).astype(np.int64))
-        both = np.union1d(places, place)
-        joined = np.zeros(len(both), np.uint8)
-        joined[np.searchsorted(both, places)] = merged
-        joined[np.searchsorted(both, place)] |= bits
-        places, merged = both, joined
-    documents = np.bincount(places // max(block.width, 1), weights=np.bitwise_count(merged), minlength=len(pairs))
-    return pairs, documents.astype(np.int64), links
+    if not len(pairs):
+        return pairs, pairs, pairs
+    worth, places, bits = zip(*planes_of(block))
+    links = sum(w * np.bincount(p // block.width, np.bitwise_count(b), len(pairs)) for w, p, b in zip(worth, places, bits))
+    places, bits = np.concatenate(places), np.concatenate(bits)
+    order = np.argsort(places, kind="stable")
+    starts = np.flatnonzero(np.diff(places[order], prepend=-1))
+    merged = np.bitwise_or.reduceat(bits[order], starts)
+    documents = np.bincount(places[order][starts] // block.width, np.bitwise_count(merged), len(pairs))
+    return pairs, documents.astype(np.int64), links.astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -208,13 +208,18 @@ def score_pairs(blocks: DataFrame, vocabulary: int) -> DataFrame:
         for batch in batches:
             for block in batch.itertuples():
                 pairs, documents, _ = pair_counts(block)
-                yield pd.DataFrame({"block": block.block, "pair": pairs, "documents": documents})
+                yield pd.DataFrame({"pair": pairs, "documents": documents})
+
+    def hold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch.itertuples():
+                yield pd.DataFrame({"pair": np.frombuffer(block.pairs, "<i8")}).assign(block=block.block)
 
-    held = blocks.select("block", "pairs", "width", "planes").mapInPandas(count, "block long, pair long, documents long")
     # An A token has at most as many pairs as there are B tokens.
     same = Window.partitionBy(F.expr(f"pair div {vocabulary}"))
-    totals = held.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("best", F.col("documents") == F.max("documents").over(same))
-    return held.select("block", "pair").join(totals, "pair")
+    counts = blocks.select("pairs", "width", "planes").mapInPandas(count, "pair long, documents long")
+    totals = counts.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("best", F.col("documents") == F.max("documents").over(same))
+    return blocks.select("block", "pairs").mapInPandas(hold, "pair long, block long").join(totals, "pair")
 
 
 def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, key: str = "doc_id", text: str = "text",

@@ -2,7 +2,9 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -63,6 +65,13 @@ def test_equals_a_plain_comparison_of_token_ranges(spark, texts, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == plain_alignment(texts)
 
 
+def test_counts_of_a_block():
+    """Documents 0 and 9 link pair 5, the latter three times; document 2 links pair 8."""
+    found = token_alignment.postings(np.array([5, 5, 5, 8, 5]), np.array([0, 9, 9, 2, 9]), 10)
+    pairs, documents, links = token_alignment.pair_counts(SimpleNamespace(**found))
+    assert (pairs.tolist(), documents.tolist(), links.tolist()) == ([5, 8], [2, 1], [4, 1])
+
+
 def test_digests_repeated_keys_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "one cat"), (1, "one cat"), (1, "one cat"), (2, None)], "doc_id long, text string")
     digest = hashlib.sha256(plain_alignment(["one cat"])[0][4].encode()).hexdigest()
