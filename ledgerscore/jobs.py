@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize, report, rules, scaling
-from ledgerscore.plans import histories, reviews, saved_models, scoring
+from ledgerscore.plans import histories, loans, outlook, reviews, saved_models, scoring
 from ledgerscore.session import lasting_dir, work_dir
 from ledgerscore.streaming import jobs as stream_jobs
 from ledgerscore.sources import results
@@ -563,17 +563,35 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, fit_date: dt.dat
     The models are fitted and saved when `models_dir` is not given; later runs can name that folder
     to score with the same models.
     """
-    tx = normalize.clean_protocol_log(read_protocol_txns(spark, data_dir), ingest_date=True)
+    known, active = _before_and_since(spark, data_dir, fit_date)
     if models_dir is None:
         models_dir = os.path.join(work_dir(spark, "models"), "fitted")
-        known = scoring.compute_features(normalize.require_rows(tx.filter(F.col("ingest_date") < F.lit(fit_date))))
-        saved_models.fit_models(known, models_dir)
-        known.unpersist()
-    active = tx.filter(F.col("ingest_date") >= F.lit(fit_date)).select("wallet").distinct()
-    feats = scoring.compute_features(tx.join(active, "wallet", "left_semi"))
+        fitted = scoring.compute_features(normalize.require_rows(known))
+        saved_models.fit_models(fitted, models_dir)
+        fitted.unpersist()
+    feats = scoring.compute_features(active)
     return _finish(spark, scoring.ScoringResult(feats, feats), saved_models.score_wallets(feats, models_dir), "score_with_saved_models")
 
 
+def _before_and_since(spark: SparkSession, data_dir: str, date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Rows ingested before a date, and the whole histories of wallets with rows ingested since."""
+    tx = normalize.clean_protocol_log(read_protocol_txns(spark, data_dir), ingest_date=True)
+    active = tx.filter(F.col("ingest_date") >= F.lit(date)).select("wallet").distinct()
+    return tx.filter(F.col("ingest_date") < F.lit(date)), tx.join(active, "wallet", "left_semi")
+
+
+def feature_drift(spark: SparkSession, data_dir: str, fit_date: dt.date = dt.date(2021, 8, 1)) -> DataFrame:
+    """How far the features of wallets active since `fit_date` have moved from those known before it."""
+    known, active = _before_and_since(spark, data_dir, fit_date)
+    return outlook.feature_drift(scoring.compute_features(normalize.require_rows(known)), scoring.compute_features(active))
+
+
+def liquidation_forecast(spark: SparkSession, data_dir: str, learn_from: dt.datetime = dt.datetime(2021, 6, 1),
+                         forecast_from: dt.datetime = dt.datetime(2021, 8, 1)) -> DataFrame:
+    """Each wallet's chance of being liquidated in the 61 days from `forecast_from` on."""
+    return outlook.liquidation_forecast(load_transactions(spark, data_dir), learn_from, forecast_from)
+
+
 def score_backtest(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2021, 7, 1)) -> DataFrame:
     """Per score band of the wallets' histories before `cutoff`: how many were liquidated afterwards."""
     return reviews.backtest(load_transactions(spark, data_dir), cutoff)
@@ -592,3 +610,21 @@ def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, volume and share per wallet and asset."""
     return reviews.asset_breakdown(load_transactions(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loans and debts
+
+
+def loan_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loan with its start, end, amount, remaining debt and liquidations."""
+    return loans.loan_histories(load_transactions(spark, data_dir))
+
+
+def borrow_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score that each borrower had just before borrowing."""
+    return loans.scores_before_borrows(load_transactions(spark, data_dir))
+
+
+def wallet_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollars supplied and owed by each wallet, next to its score."""
+    return loans.wallet_exposure(read_protocol_txns(spark, data_dir))

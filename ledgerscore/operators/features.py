@@ -178,10 +178,11 @@ def wallet_features(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER, ap
         joined = (joined.join(med_amount, "wallet", "left").join(med_gap, "wallet", "left")
                   .withColumn("median_amount", F.coalesce("median_amount", "_hot_median_amount"))
                   .withColumn("median_gap", F.coalesce("median_gap", "_hot_median_gap")))
-    return _feature_projection(joined)
+    return feature_projection(joined)
 
 
-def _feature_projection(j: DataFrame) -> DataFrame:
+def feature_projection(j: DataFrame) -> DataFrame:
+    """The 32 features from a wallet's counts, sums and other totals."""
     n = F.col("n").cast("double")
     span_s = seconds_between(F.col("t_last"), F.col("t_first"))
     days = F.floor(span_s / F.lit(86400.0)) + F.lit(1)

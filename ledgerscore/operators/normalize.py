@@ -25,6 +25,7 @@ def typed_protocol_rows(raw: DataFrame) -> DataFrame:
         F.col("action"),
         F.col("actionData.assetSymbol").alias("reserve"),
         F.col("actionData.amount").alias("raw_amount"),
+        F.col("actionData.assetPriceUSD").alias("raw_price"),
         F.col("timestamp").alias("raw_ts"),
         F.col("createdAt"),
     ).withColumn("amount", to_token_units("raw_amount")).withColumn("ts", epoch_to_ts("raw_ts"))

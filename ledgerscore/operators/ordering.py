@@ -17,7 +17,7 @@ hot groups instead:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,6 +135,39 @@ def numbered(df: DataFrame, order_cols: Sequence[str], name: str = "position", k
     return chunked.join(before, [key, CHUNK]).withColumn(name, place.cast("bigint")).drop("_before", HOT, CHUNK)
 
 
+def in_slices(df: DataFrame, order_cols: Sequence[str], key: str = "wallet", hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, bool]:
+    """Add the `_chunk` that `totals_before` needs, and tell whether any key is hot."""
+    if hot_groups(df, key, hot_rows).isEmpty():
+        return df.withColumn(CHUNK, F.lit(0).cast("bigint")), False
+    return with_chunks(df, key, order_cols[0], hot_rows, order_cols[1]).drop(HOT), True
+
+
+def totals_before(sliced: DataFrame, split: bool, keys: Sequence[str], order_cols: Sequence[str],
+                  totals: Mapping[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
+    """Add running totals over the earlier rows of each row's group.
+
+    `sliced` and `split` come from `in_slices`; `keys` are its key and any further columns. `totals`
+    maps a name to F.sum, F.min or F.max and what it is taken of. Sums start at 0, the others at
+    null. In a hot key each slice is added up on its own, and the totals of earlier slices are added.
+    """
+    combine = {F.sum: lambda a, b: a + b, F.min: F.least, F.max: F.greatest}
+
+    def over(fn: Callable, value: Column, window) -> Column:
+        total = fn(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0)) if fn is F.sum else total
+
+    in_slice = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols)
+    out = sliced.withColumns({name: over(fn, value, in_slice) for name, (fn, value) in totals.items()})
+    if not split:
+        return out
+    of_slices = Window.partitionBy(*keys).orderBy(CHUNK)
+    slices = sliced.groupBy(*keys, CHUNK).agg(*(fn(value).alias(name) for name, (fn, value) in totals.items())).select(
+        *(F.col(k).alias(f"_of_{k}") for k in (*keys, CHUNK)), *(over(fn, F.col(name), of_slices).alias(f"_earlier_{name}") for name, (fn, _) in totals.items()))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in (*keys, CHUNK)]
+    return out.join(slices, same).withColumns(
+        {name: combine[fn](F.col(name), F.col(f"_earlier_{name}")) for name, (fn, _) in totals.items()}).drop(*slices.columns)
+
+
 def positions(df: DataFrame, keys: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
     """Distinct (keys..., value) with `_first`, the 0-based position of the value's first occurrence
     in its group's ascending order, `_count`, its occurrences, and `_n`, the group's rows. Nulls in

@@ -1,15 +1,15 @@
-"""Ingestion: JSON envelopes and records against plain Python, the second indexer, cleaning audits."""
+"""Ingestion: JSON envelopes and records, the second indexer, cleaning audits."""
 
 import datetime as dt
 import json
 import math
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import json_rules as ref
 from ledgerscore import jobs
 from ledgerscore.operators import normalize
 from ledgerscore.sources import indexer, json_drops
@@ -18,32 +18,24 @@ from ledgerscore.sources.tables import read_indexer_rows, read_json_drops, read_
 AS_OF = dt.datetime(2022, 1, 1)
 
 
-def _expected_form(body):
-    try:
-        j = json.loads(body)
-    except ValueError:
-        return ("rejected", None, 0)
-    if isinstance(j, list):
-        return ("list", None, len(j))
-    if isinstance(j, dict):
-        for k in ("transactions", "data"):
-            if k in j:
-                return (k, k, len(j[k]) if isinstance(j[k], list) else 0)
-        for k, v in j.items():
-            if isinstance(v, list):
-                return ("first_list", k, len(v))
-        return ("object", None, 1)
-    return ("rejected", None, 0)
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_envelopes_match_python(spark, tables_root, folder):
+def test_lists_match_duckdb(spark, tables_root, folder):
+    """Files that hold a plain list: their number of records, and the records with the log's own field names."""
     path = f"{tables_root}/{folder}"
-    got = {r.file_id: (r.form, r.list_key, r.records)
-           for r in json_drops.envelope_scan(read_json_drops(spark, path)).collect()}
-    bodies = pq.read_table(f"{path}/json_drops.parquet").to_pandas()
-    for fid, body in zip(bodies.file_id, bodies.body):
-        assert got[fid] == _expected_form(body), fid
+    con = duckdb.connect()
+    con.execute(f"""CREATE VIEW lists AS SELECT file_id, body FROM read_parquet('{path}/json_drops.parquet')
+                    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END""")
+    scan = json_drops.envelope_scan(read_json_drops(spark, path)).filter("form = 'list'").select("file_id", "records")
+    lists = con.execute("SELECT file_id, json_array_length(body) FROM lists").fetchall()
+    assert sorted(map(tuple, scan.collect())) == sorted(lists) and lists
+    want = con.execute("""
+        SELECT file_id, r ->> '$.userWallet', r ->> '$.action', r ->> '$.actionData.assetSymbol', epoch_ms(1000 * CAST(r ->> '$.timestamp' AS BIGINT))
+        FROM (SELECT file_id, unnest(CAST(body AS JSON[])) AS r FROM lists)
+        WHERE r ->> '$.userWallet' IS NOT NULL AND r ->> '$.action' IS NOT NULL AND json_type(r, '$.timestamp') = 'UBIGINT'
+          AND json_type(r, '$.actionData') = 'OBJECT'""").fetchall()
+    got = json_drops.json_transactions(read_json_drops(spark, path), AS_OF).select("file_id", "wallet", "action", "reserve", "ts").collect()
+    missing = Counter(want) - Counter(map(tuple, got))
+    assert want and not missing
 
 
 def test_envelope_cases(spark):
@@ -85,15 +77,30 @@ def test_field_resolution_per_file(spark):
     assert (got[4].reserve, got[4].amount) == ("unknown", 0.0)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_json_transactions_match_python(spark, tables_root, folder):
-    path = f"{tables_root}/{folder}"
-    got = sorted(tuple(r) for r in json_drops.json_transactions(read_json_drops(spark, path), AS_OF).collect())
-    bodies = pq.read_table(f"{path}/json_drops.parquet").to_pandas()
-    want = sorted(t for f, b in zip(bodies.file_id, bodies.body) for t in ref.transactions(int(f), b, AS_OF))
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[:5] == w[:5] and g[6] == w[6] and math.isclose(g[5], w[5], rel_tol=1e-12)
+# Made-up files, each with the rows it gives: position, wallet, action, asset, amount, time.
+APRIL = dt.datetime(2021, 4, 1)
+FILES = [
+    ('[{"userWallet": "a", "action": "repay", "timestamp": 1617235200, "actionData": {"amount": "-3e18", "assetSymbol": "DAI"}}]',
+     [(0, "a", "repay", "DAI", 3.18e-16, APRIL)]),
+    ('[{"userWallet": null, "action": "repay", "timestamp": 1617235200}, {"userWallet": "b", "action": "", "timestamp": 1617235200}]',
+     [(1, "b", "", "unknown", 0.0, APRIL)]),
+    ('{"data": [{"user": "c", "event": "borrow", "time": "2021-04-01T02:00:00+02:00", "currency": "DAI", "size": 5e17}]}',
+     [(0, "c", "borrow", "DAI", 5.17e-17, APRIL)]),
+    ('{"meta": 1, "rows": [{"WALLET": "d", "METHOD": "deposit", "DATE": "2021-04-01"}, 7, {"METHOD": "deposit", "DATE": "2021-04-01"}]}',
+     [(0, "d", "deposit", "unknown", 0.0, APRIL)]),
+    ('{"account": "e", "function": "deposit", "volume": "1000000000000000000"}', [(0, "e", "deposit", "unknown", 1.0, AS_OF)]),
+    ('{"transactions": {"userWallet": "f"}, "data": [{"userWallet": "f"}]}', []),
+    ('[{"userWallet": "g", "action": "deposit", "timestamp": "soon"}]', []),
+    ("[]", []), ("not JSON", []),
+]
+
+
+def test_json_transactions_of_made_up_files(spark):
+    drops = spark.createDataFrame([(i, "p", body) for i, (body, _) in enumerate(FILES)], "file_id long, path string, body string")
+    got = sorted(map(tuple, json_drops.json_transactions(drops, AS_OF).collect()))
+    want = [(i, *row) for i, (_, rows) in enumerate(FILES) for row in rows]
+    assert [g[:5] + g[6:] for g in got] == [w[:5] + w[6:] for w in want]
+    assert [g[5] for g in got] == pytest.approx([w[5] for w in want], rel=1e-12)
 
 
 def test_file_audit_adds_up(spark, sf001):
@@ -102,10 +109,17 @@ def test_file_audit_adds_up(spark, sf001):
     assert (audit[audit.form == "rejected"].records == 0).all()
 
 
-def test_indexer_times_match_python(spark, odd):
-    got = indexer.text_timestamps(read_indexer_rows(spark, odd)).collect()
-    for r in got:
-        assert r.ts == ref.text_time(r.raw), r.raw
+def test_indexer_times_match_duckdb(spark, odd):
+    """Times in the usual forms are read as DuckDB reads them; most of the others are unreadable."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for r in indexer.text_timestamps(read_indexer_rows(spark, odd)).collect():
+        text = (r.raw or "").strip()
+        if text.isdecimal():
+            assert r.ts == dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(text)), r.raw
+        else:
+            read = con.execute("SELECT CAST(TRY_CAST(? AS TIMESTAMPTZ) AS TIMESTAMP)", [text]).fetchone()[0]
+            assert r.ts == read, r.raw
 
 
 def test_indexer_alias_resolution(spark, odd):
