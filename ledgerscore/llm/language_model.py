@@ -1,8 +1,9 @@
 """Language-model scores of documents from a word-pair trie in Elias-Fano coded files.
 
-The probability of a word is that of its frequency, mixed with that after the word before it.
+The probability of a word rests on how often it follows the word before it and, where that word is
+rare or unknown, on its own frequency. After any word, all probabilities add up to one.
 Words are stored in a trie by the last word first: one level has the words with their counts, the
-next has the words that precede each of them with rounded counts. An entry of the second level
+next has the words that precede each of them with their counts. An entry of the second level
 begins with its word's place in the first, which takes the place of pointers. The trie is cut into
 shards by word. A shard's levels are monotone integer sequences in Elias-Fano code, in one file;
 readers load one file at a time and search its levels in their coded form.
@@ -24,12 +25,14 @@ from xxhash import xxh3_64_intdigest
 from ledgerscore.session import work_dir
 
 END = np.int64(1)
-PAIR_SHARE = 0.1
+#: Share of the word before in a probability, if that word is frequent, and the count at which it has half of it.
+PAIR_SHARE = 0.5
+HALF_SHARE_COUNT = 3
 DISCOUNT = 0.5
 WORDS_PER_SHARD = 500_000
 PAIRS_PER_SHARD = 1_000_000
-#: Counts of pairs are stored in steps of this many decades, as one byte.
-COUNT_STEP = 0.05
+#: Counts of pairs take two bytes: exact below this number, and in 1,024 steps for each doubling above it.
+EXACT_COUNTS = 1 << 15
 BEFORE_BITS = 40
 
 
@@ -84,13 +87,24 @@ class CodedSequence:
         return out
 
 
+def coded_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts as two-byte codes, off by at most 0.04 percent."""
+    steps = np.round(np.log2(np.maximum(counts, EXACT_COUNTS) / EXACT_COUNTS) * 1024)
+    return np.where(counts < EXACT_COUNTS, counts, np.minimum(EXACT_COUNTS + steps, 65535)).astype(np.uint16)
+
+
+def decoded_counts(codes: np.ndarray) -> np.ndarray:
+    codes = codes.astype(float)
+    return np.where(codes < EXACT_COUNTS, codes, EXACT_COUNTS * 2 ** (np.maximum(codes - EXACT_COUNTS, 0) / 1024))
+
+
 def _before_key(row: np.ndarray, before: np.ndarray) -> np.ndarray:
     """A preceding word relative to the row of the word it precedes: monotone within a shard."""
     return row.astype(np.uint64) << np.uint64(BEFORE_BITS) | before.view(np.uint64) >> np.uint64(64 - BEFORE_BITS)
 
 
 class TrieShard:
-    """One shard of the trie: exact counts of its words, and rounded counts of its word pairs."""
+    """One shard of the trie: exact counts of its words, and coded counts of its word pairs."""
 
     def __init__(self, data: bytes):
         parts = np.load(io.BytesIO(data))
@@ -105,7 +119,7 @@ class TrieShard:
         keys, first = np.unique(keys, return_index=True)
         levels = {"words": elias_fano(words, 2**64), "pairs": elias_fano(keys, max(1, len(words)) << BEFORE_BITS)}
         out = io.BytesIO()
-        np.savez(out, counts=counts[order], pair_counts=np.round(np.log10(pair_counts[first]) / COUNT_STEP).astype(np.uint8),
+        np.savez(out, counts=counts[order], pair_counts=coded_counts(pair_counts[first]),
                  **{f"{name}_{k}": v for name, level in levels.items() for k, v in level.items()})
         return out.getvalue()
 
@@ -116,7 +130,7 @@ class TrieShard:
         known = np.flatnonzero(row >= 0)
         counts[known] = self.counts[row[known]]
         at = self.pairs.find(_before_key(row[known], before[known]))
-        pair_counts[known[at >= 0]] = 10 ** (self.pair_counts[at[at >= 0]] * COUNT_STEP)
+        pair_counts[known[at >= 0]] = decoded_counts(self.pair_counts[at[at >= 0]])
         return counts, pair_counts
 
 
@@ -183,7 +197,9 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
         plain = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
         own = (np.maximum(count - DISCOUNT, 0) + floor) / max(total, 1)
         # Every text ends in the same token, so the first word follows the last one.
-        model = np.log10((1 - PAIR_SHARE) * own + PAIR_SHARE * pair / np.maximum(np.roll(count, 1), 1))
+        known = np.roll(count, 1)
+        share = PAIR_SHARE * known / (known + HALF_SHARE_COUNT)
+        model = np.log10((1 - share) * own + share * pair / np.maximum(known, 1))
         starts = np.cumsum(sizes) - sizes
         per_text = lambda x: np.add.reduceat(x, starts)
         return pd.DataFrame({"n_tokens": sizes, "n_known": per_text((count > 0).astype(np.int64)), "train_tokens": total,

@@ -32,13 +32,30 @@ def test_base_scores_equal_plain_counts_and_copies_gain(spark, sf001):
     assert sum(s.score for s in held_out) > sum(s.base_score for s in held_out)
 
 
-def test_pairs_seen_once_count(spark):
-    words = [f"w{i}" for i in range(50)]
-    docs = spark.createDataFrame([(" ".join(words),), (" ".join(reversed(words)),)], "text string")
-    known, unknown = (r.lm.score for r in lm.score_documents(docs, docs.limit(1)).collect())
-    own = (1 - lm.DISCOUNT + lm.DISCOUNT * 51 / 52) / 51
-    assert known == pytest.approx(51 * math.log10((1 - lm.PAIR_SHARE) * own + lm.PAIR_SHARE))
-    assert unknown == pytest.approx(51 * math.log10((1 - lm.PAIR_SHARE) * own))
+def test_probabilities_after_any_word_add_up_to_one(spark):
+    """Pairs of every known word and an unknown one, after words that are frequent, rare and unknown."""
+    training = spark.createDataFrame([("a b a c a b",), ("b a d",), (None,), ("a " * 40_000,)], "text string")
+    texts = [f"{before} {word}" for before in ("a", "d", "new") for word in ("a", "b", "c", "d", "other")]
+    docs = spark.createDataFrame([(t,) for t in [*texts, "a", "d", "new"]], "text string")
+    got = {r.text: 10**r.lm.score for r in lm.score_documents(docs, training).collect()}
+    counts = Counter(w for t in ("a b a c a b", "b a d", "", "a " * 40_000) for w in [*t.split(), None])
+    n, v = sum(counts.values()), len(counts)
+    own = {w: (c - lm.DISCOUNT + lm.DISCOUNT * v / (v + 1)) / n for w, c in counts.items()} | {"other": lm.DISCOUNT * v / (v + 1) / n}
+    ends = {"a": 1, "b": 1, "c": 0, "d": 1, "other": 0, "new": 0}
+    for before in ("a", "d", "new"):
+        # A text's probability is that of its words and its end; take out all but the second word's.
+        share = lambda w: lm.PAIR_SHARE * counts[w] / (counts[w] + lm.HALF_SHARE_COUNT)
+        end_after = lambda w: (1 - share(w)) * own[None] + share(w) * ends[w] / max(counts[w], 1)
+        first = got[before] / end_after(before)
+        second = [got[f"{before} {w}"] / first / end_after(w) for w in ("a", "b", "c", "d", "other")]
+        assert sum(second) + end_after(before) == pytest.approx(1, abs=1e-3), before
+
+
+def test_coded_counts():
+    counts = np.unique(np.geomspace(1, 2**46, 5000).astype(np.int64))
+    assert lm.decoded_counts(lm.coded_counts(counts)) == pytest.approx(counts, rel=4e-4)
+    small = np.arange(lm.EXACT_COUNTS)
+    assert (lm.decoded_counts(lm.coded_counts(small)) == small).all()
 
 
 def test_odd_rows(spark):
