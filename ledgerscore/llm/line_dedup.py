@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscore.llm.columns import brought_back, set_aside
 from ledgerscore.session import work_dir
 
 #: Lines without a word only set others apart and are never removed.
@@ -219,7 +220,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """Every row of `docs` without its repeated lines, and `lines_removed` (bigint).
 
     Lines without a word stay. A text may end up empty; a null text stays null. Rows that
-    repeat both key and text count as one document, so they keep the same lines.
+    repeat both key and text count as one document, so they keep the same lines. Other columns stay
+    as they are, but for one named `lines_removed`.
     """
     gone = repeated_lines(docs, key, text).withColumnRenamed("row", "_row").withColumnRenamed("gone", "_gone")
 
@@ -229,6 +231,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
             t if n is None else "\n".join(line for i, line in enumerate(t.split("\n")) if i not in drop)
             for t, n in zip(texts, numbers) for drop in [set(() if n is None else n)]], dtype=object)
 
-    joined = docs.drop("lines_removed").withColumn("_row", F.xxhash64(key, text)).join(gone, "_row", "left")
-    return joined.withColumn(text, rest(text, "_gone")).withColumn(
-        "lines_removed", F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long")).drop("_row", "_gone")
+    joined = docs.select(*set_aside(docs), F.xxhash64(key, text).alias("_row")).join(gone, "_row", "left")
+    given_text = f"given{docs.columns.index(text)}"
+    return joined.withColumn(given_text, rest(given_text, "_gone")).select(
+        *brought_back(docs, ("lines_removed",)), F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long").alias("lines_removed"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscore.llm.columns import brought_back, set_aside
 from ledgerscore.llm.joins import broadcast_if_small
 from ledgerscore.session import ensure_checkpoint_dir
 
@@ -36,6 +37,9 @@ ROUNDS = 6
 MIN_GROUP_ROWS = 20
 
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed")
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add `n_words`, `word_chars`, `n_symbols`, `n_lines`, `n_dup_lines`, `n_repeat_words`, `base_failed`.
 
@@ -43,14 +47,17 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     counts lines that hold a word, `n_dup_lines` those equal to an earlier one, and
     `n_repeat_words` the words inside three-word windows that the text holds at least twice.
     `base_failed` marks texts under 50 words or with more than half of the words in such windows.
+    Other columns of `docs` stay as they are, but those with the names of these statistics are replaced.
+    Repeated rows are counted one by one.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    whole = F.col("_text")
     blank = f"[{WHITE_SPACE}]+"
     lines = F.filter(F.split(whole, "\n"), lambda x: F.length(F.translate(x, WHITE_SPACE, "")) > 0)
     windows = F.transform(F.sequence(F.lit(0), F.col("n_words").cast("int") - WINDOW),
                           lambda i: F.xxhash64(*(F.get(F.col("_words"), i + k) for k in range(WINDOW))))
     counted = (
-        docs.withColumn("_words", F.array_remove(F.split(whole, blank), ""))
+        docs.select(*set_aside(docs), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+        .withColumn("_words", F.array_remove(F.split(whole, blank), ""))
         .withColumn("_lines", lines)
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.translate(whole, WHITE_SPACE, "")).cast("long"))
@@ -70,8 +77,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             "transform(filter(_placed, (x, k) -> get(_placed, k - 1).h <=> x.h OR get(_placed, k + 1).h <=> x.h), x -> x.i)")))
         .withColumn("n_repeat_words", F.expr(
             f"coalesce(aggregate(transform(_at, (i, k) -> least({WINDOW}, coalesce(get(_at, k + 1) - i, {WINDOW}))), 0L, (a, x) -> a + x), 0L)"))
-        .drop("_windows", "_placed", "_at")
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        .select(*brought_back(docs, STATISTICS), *STATISTICS)
     )
 
 
@@ -157,10 +164,12 @@ def judge(stats: DataFrame, limits: DataFrame, lang: str = "lang", source: str =
     """Add `distance` (squared) and `kept` to rows of `text_statistics`.
 
     `kept` is false where `base_failed` is true or the distance exceeds `MAX_DISTANCE`. Without
-    limits, the distance is null and the base rules alone decide.
+    limits, the distance is null and the base rules alone decide. Other columns stay as they are.
     """
     own = limits.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    same = (F.coalesce(F.col(lang), F.lit("")) == F.col("_lang")) & (F.coalesce(F.col(source), F.lit("")) == F.col("_source"))
-    fitted = stats.join(broadcast_if_small(own), same, "left").withColumn(
+    same = (F.coalesce("_own_lang", F.lit("")) == F.col("_lang")) & (F.coalesce("_own_source", F.lit("")) == F.col("_source"))
+    rows = stats.select(*set_aside(stats), F.col(lang).alias("_own_lang"), F.col(source).alias("_own_source"), *STATISTICS)
+    fitted = rows.join(broadcast_if_small(own), same, "left").withColumn(
         "distance", F.when(~F.col("base_failed"), squared_distance(statistic_vector())))
-    return fitted.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).drop(*own.columns)
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
+    return fitted.select(*brought_back(stats, ("distance", "kept")), "distance", kept.alias("kept"))

@@ -69,3 +69,9 @@ def test_odd_rows(spark):
     want = [(1, None, 0), (None, "", 1), (None, None, 0), (5, "one two three\n\nx", 0), (5, "one two three\n\nx", 0), (6, "", 0), (7, long, 0), (8, "", 1)]
     assert got == sorted(want, key=str)
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b\nc", "x", "y", "z"), (2, "a b\nd", "x", "y", "z")], "doc_id long, text string, _row string, _gone string, _doc string")
+    got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, "a b\nc", "x", "y", "z", 0), (2, "d", "x", "y", "z", 1)]
