@@ -29,17 +29,24 @@ class RefinementFailed(RuntimeError):
     """Raised when the refinement forest cannot be fitted or applied."""
 
 
-# Wallets per training partition. Each concurrently running training task holds node statistics
-# of up to maxMemoryInMB, so the partition count follows the data. It depends on nothing else,
+# Every training partition shuffles the statistics of all nodes of all trees, however few wallets it
+# holds. So small tables get a partition for every 2,000 wallets, up to as many as keep a small cluster
+# busy, and more only where those would grow too large. The number depends on nothing but the wallets,
 # because the bootstrap draws and so the scores depend on the partitions.
 ROWS_PER_PARTITION = 2_000
+SMALL_PARTITIONS = 12
+MOST_ROWS_PER_PARTITION = 500_000
 DEFAULT_MAX_MEMORY_MB = 64
 
 
+def training_partitions(rows: int) -> int:
+    """The number of partitions in which a forest is fitted on so many wallets."""
+    return max(1, min(math.ceil(rows / ROWS_PER_PARTITION), SMALL_PARTITIONS), math.ceil(rows / MOST_ROWS_PER_PARTITION))
+
+
 def _training_frame(scaled: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol="_x", handleInvalid="error")
-    rows = scaled.count()
-    n = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    n = training_partitions(scaled.count())
     # Hash-partition and sort by wallet so that bootstrap draws, which depend on partition
     # contents and order, repeat for a fixed seed.
     ordered = scaled.repartition(n, "wallet").sortWithinPartitions("wallet")

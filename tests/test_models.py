@@ -104,3 +104,9 @@ def test_model_free_switches(spark, tables_root):
     run = scoring.final_scores(feats, anomaly=False, refine_scores=False)
     s = run.scores.toPandas()
     assert not s.is_anomaly.any() and (s.penalized_score == s.base_score).all() and s.ml_score.isna().all()
+
+
+def test_training_partitions_do_not_grow_with_every_few_wallets():
+    """Each partition shuffles the statistics of the whole forest."""
+    from ledgerscore.operators import refine
+    assert [refine.training_partitions(n) for n in (0, 2_000, 6_000, 600_000, 3_600_000, 60_000_000)] == [1, 1, 3, 12, 12, 120]
