@@ -5,22 +5,25 @@ that stay balanced when one wallet holds a large share of all rows:
 
 * order-dependent helpers (gaps, repeats, cycles, rolling spread) come from the skew-safe
   ordered history in `ordering.with_previous`;
-* distinct counts and per-value counts come from one table of counts per wallet and action, asset
-  or date, so partial aggregation collapses rows before any shuffle;
-* medians are exact order statistics from range-ranked rows (`ordering.medians`), or
-  mergeable sketches (`percentile_approx`) in the approximate variant.
+* their distinct counts and per-value counts come from one table of counts per wallet and action,
+  asset or date, so partial aggregation collapses rows before any shuffle;
+* their medians are exact order statistics (`ordering.medians`), or mergeable sketches
+  (`percentile_approx`) in the approximate variant.
+
+The rows of all other wallets are shuffled once, and every total is taken where they meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.cleaning import sanitize
 from ledgerscore.functions.timestamps import seconds_between
 from ledgerscore.operators import ordering
+from ledgerscore.session import ensure_checkpoint_dir
 
 # Feature names, in output order.
 FEATURE_COLUMNS = [
@@ -128,8 +131,9 @@ def _value_summary(tx: DataFrame) -> DataFrame:
         F.stddev_samp(of("date")).alias("day_std"), F.avg(of("date")).alias("day_mean"))
 
 
-def _history_summary(helpers: DataFrame, approx_medians: bool, accuracy: int) -> DataFrame:
+def _history_summary(helpers: DataFrame, approx_medians: bool, accuracy: int, more: Sequence[F.Column] = ()) -> DataFrame:
     aggs = [
+        *more,
         F.count(F.lit(1)).alias("n"),
         F.min("ts").alias("t_first"), F.max("ts").alias("t_last"),
         F.sum("amount").alias("total_volume"),
@@ -164,21 +168,41 @@ def wallet_features(tx: DataFrame, order_cols: Sequence[str] = DEFAULT_ORDER, ap
     """One row per distinct wallet with the 32 features; null, NaN and infinity become 0.
 
     Medians are exact: ordinary wallets use the median aggregate, wallets with at least hot_rows
-    rows use range-ranked order statistics. With approx_medians both medians come from mergeable
+    rows use order statistics (`ordering.medians`). With approx_medians both medians come from mergeable
     quantile sketches (rank error about 1/accuracy) instead.
     """
-    split = not ordering.hot_groups(tx, "wallet", hot_rows).isEmpty()
-    helpers = event_helpers(tx, order_cols, hot_rows if split else None)
+    ensure_checkpoint_dir(tx.sparkSession)
+    # At most one wallet for every hot_rows rows.
+    hot = ordering.hot_groups(tx, "wallet", hot_rows).checkpoint()
+    if hot.isEmpty():
+        return feature_projection(_ordinary_summary(tx, order_cols, approx_medians, accuracy))
+    ordinary = _ordinary_summary(tx.join(F.broadcast(hot), "wallet", "left_anti"), order_cols, approx_medians, accuracy)
+    split = _split_summary(tx.join(F.broadcast(hot), "wallet", "left_semi"), order_cols, approx_medians, accuracy, hot_rows)
+    return feature_projection(ordinary).unionByName(feature_projection(split))
+
+
+def _ordinary_summary(tx: DataFrame, order_cols: Sequence[str], approx_medians: bool, accuracy: int) -> DataFrame:
+    """Totals of wallets without a hot one: their rows are brought together once, and all is counted there."""
+    helpers = event_helpers(tx, order_cols, None)
+    of_reserve, of_date = Window.partitionBy("wallet", "reserve"), Window.partitionBy("wallet", "date")
+    counted = helpers.withColumns({"_of_reserve": F.count("reserve").over(of_reserve), "_of_date": F.count(F.lit(1)).over(of_date)})
+    day_rows = F.when(F.col("first_of_date"), F.col("_of_date"))
+    return _history_summary(counted, approx_medians, accuracy, [
+        F.size(F.collect_set("action")).alias("unique_actions"), F.size(F.collect_set("reserve")).alias("unique_reserves"),
+        F.max(F.nullif("_of_reserve", F.lit(0))).alias("top_reserve_n"),
+        F.stddev_samp(day_rows).alias("day_std"), F.avg(day_rows).alias("day_mean")])
+
+
+def _split_summary(tx: DataFrame, order_cols: Sequence[str], approx_medians: bool, accuracy: int, hot_rows: int) -> DataFrame:
+    """The same totals of hot wallets, whose rows never meet in one task."""
+    helpers = event_helpers(tx, order_cols, hot_rows)
     joined = _history_summary(helpers, approx_medians, accuracy).join(_value_summary(tx), "wallet")
-    if split and not approx_medians:
-        hot = helpers.filter(F.col(ordering.HOT))
-        med_amount = ordering.medians(hot.select("wallet", "amount"), ["wallet"], "amount", "_hot_median_amount")
-        med_gap = ordering.medians(hot.select("wallet", "gap_s").filter(F.col("gap_s").isNotNull()),
-                                   ["wallet"], "gap_s", "_hot_median_gap")
-        joined = (joined.join(med_amount, "wallet", "left").join(med_gap, "wallet", "left")
-                  .withColumn("median_amount", F.coalesce("median_amount", "_hot_median_amount"))
-                  .withColumn("median_gap", F.coalesce("median_gap", "_hot_median_gap")))
-    return feature_projection(joined)
+    if approx_medians:
+        return joined
+    med_amount = ordering.medians(helpers.select("wallet", "amount"), ["wallet"], "amount", "_hot_median_amount")
+    med_gap = ordering.medians(helpers.select("wallet", "gap_s"), ["wallet"], "gap_s", "_hot_median_gap")
+    return (joined.drop("median_amount", "median_gap").join(med_amount, "wallet", "left").join(med_gap, "wallet", "left")
+            .withColumnsRenamed({"_hot_median_amount": "median_amount", "_hot_median_gap": "median_gap"}))
 
 
 def feature_projection(j: DataFrame) -> DataFrame:
