@@ -209,12 +209,14 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str
     `accuracy` ranks.
     """
     rows = df.filter(F.col(value).isNotNull())
-    reach = 2.0 / accuracy
+    # One part each for the sketch, for its way of rounding ranks, and to spare.
+    reach = 3.0 / accuracy
     sides = [min(max(p + side * reach, 0.0), 1.0) for p in probs.values() for side in (-1, 1)]
-    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, sides, accuracy).alias("_bounds"))
+    bounds = rows.groupBy(*keys).agg(F.percentile_approx(value, sides, accuracy).alias("_bounds"), F.count(F.lit(1)).alias("_rows"))
     # One row per group; groups are few, such as features or hot wallets.
     placed = rows.select(*keys, value).join(F.broadcast(bounds), keys) if keys else attach_row(rows.select(value), bounds)
-    between = F.lit(False)
+    # In a small group one rank is more than the reach, so all its values are counted one by one.
+    between = F.col("_rows") <= accuracy
     for i in range(0, len(sides), 2):
         between = between | F.col(value).between(F.get("_bounds", F.lit(i)), F.get("_bounds", F.lit(i + 1)))
     below = F.array_max(F.filter("_bounds", lambda b: b < F.col(value)))

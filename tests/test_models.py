@@ -110,3 +110,10 @@ def test_training_partitions_do_not_grow_with_every_few_wallets():
     """Each partition shuffles the statistics of the whole forest."""
     from ledgerscore.operators import refine
     assert [refine.training_partitions(n) for n in (0, 2_000, 6_000, 600_000, 3_600_000, 60_000_000)] == [1, 1, 3, 12, 12, 120]
+
+
+@pytest.mark.parametrize("n", [1, 2, 696, 1000, 20_001])
+def test_quantiles_of_small_and_large_groups_are_exact(spark, n):
+    rows = spark.range(n).select((F.col("id") * 7 % 5000).cast("double").alias("x"))
+    got = ordering.quantiles(rows, [], "x", {"low": 0.25, "high": 0.9}).first()
+    assert np.allclose(got, np.percentile(np.arange(n) * 7 % 5000, [25, 90]), rtol=1e-12)
