@@ -219,3 +219,8 @@ def test_files_from_a_path(spark, tmp_path):
     assert {r.wallet for r in single} == {"b", "é"}
     with pytest.raises(normalize.NoValidTransactions):
         jobs.score_json_path(spark, str(tmp_path / "in" / "13"), str(tmp_path / "none"))
+
+
+def test_combined_scores_parse_received_files_once(spark, sf001):
+    """The features read staged transactions, not the files again."""
+    assert not [f for f in jobs.all_sources_base_scores(spark, sf001).inputFiles() if "json_drops" in f]
