@@ -12,6 +12,7 @@ from ledgerscore.operators import features as feat_ops
 from ledgerscore.operators import normalize, report
 from ledgerscore.plans import scoring
 from ledgerscore.plans.histories import rule_scores
+from ledgerscore.session import ensure_checkpoint_dir
 
 
 def backtest(tx: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -59,15 +60,18 @@ def redelivery_impact(raw: DataFrame) -> DataFrame:
 
     Copies are rows that are equal in every column.
     """
-    once = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = once.filter("_copies > 1").withColumn("_extra", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))))
-    extra = normalize.clean_protocol_log(repeats).groupBy("wallet").agg(F.count(F.lit(1)).alias("extra_rows"))
+    # A digest stands for the columns that cleaning drops. JSON tells nulls apart, the values all digits.
+    digest = F.xxhash64(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}), *raw.columns)
+    marked = normalize.clean_protocol_log(raw.withColumn("record_id", F.struct("record_id", digest.alias("digest"))))
+    copies = marked.groupBy(*marked.columns).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    ensure_checkpoint_dir(raw.sparkSession)
+    extra = copies.groupBy("wallet").agg(F.sum(F.col("_copies") - 1).alias("extra_rows")).checkpoint()
 
     def scores(rows: DataFrame, name: str) -> DataFrame:
-        affected = normalize.clean_protocol_log(rows).join(extra.select("wallet"), "wallet", "left_semi")
-        return rule_scores(affected).withColumnRenamed("final_score", name)
+        return rule_scores(rows.withColumn("seq", F.col("seq.record_id"))).withColumnRenamed("final_score", name)
 
-    return extra.join(scores(raw, "score_as_delivered"), "wallet").join(scores(once.drop("_copies"), "score_once"), "wallet")
+    affected = marked.join(extra.select("wallet"), "wallet", "left_semi")
+    return extra.join(scores(affected, "score_as_delivered"), "wallet").join(scores(affected.distinct(), "score_once"), "wallet")
 
 
 def asset_breakdown(tx: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerscore import jobs, schemas
 from ledgerscore.operators import normalize
 from ledgerscore.plans import histories, reviews, saved_models, scoring
+from ledgerscore.sources.tables import read_protocol_txns
 
 TRANSACTION = "wallet string, action string, reserve string, amount double, ts timestamp_ntz, seq bigint"
 START = dt.datetime(2021, 4, 1)
@@ -87,3 +88,10 @@ def test_results_lie_where_asked(spark, tables_root, tmp_path):
 def test_a_second_stream_run_continues_the_first(spark, odd):
     first = sorted(map(tuple, jobs.streaming_daily_activity(spark, odd).collect()), key=repr)
     assert sorted(map(tuple, jobs.streaming_daily_activity(spark, odd).collect()), key=repr) == first
+
+
+def test_redelivery_review_shuffles_no_columns_that_scores_do_not_need(spark, sf001):
+    raw = read_protocol_txns(spark, sf001)
+    plan = reviews.redelivery_impact(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "txHash" in line]
