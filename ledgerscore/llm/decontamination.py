@@ -8,8 +8,7 @@ cosine are candidates. A candidate counts as a leak if it holds most of the item
 Very short items are looked up word by word instead.
 
 Words are hashed to a fixed number of terms, so the model has a fixed size however large the
-corpus is. Document frequencies and latent directions are fitted on the passages of about
-`FITTED_DOCUMENTS` documents, or of all if there are fewer; every document is searched.
+corpus is. Document frequencies and latent directions are fitted on the passages of all documents.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 from ledgerscore.session import ensure_checkpoint_dir
 
@@ -31,9 +30,10 @@ TERMS = 1 << 14
 RANK = 64
 #: Leading directions of the passages that are taken out of the latent space.
 TOPICS = 16
-FITTED_DOCUMENTS = 20_000
 PASSAGE_WORDS = 32
 POWER_ROUNDS = 2
+#: Texts are multiplied in slices of about so many words, which fit into a processor's cache.
+WORDS_AT_ONCE = 1 << 16
 
 #: Candidate windows are 2, 4, 8, ... steps long, up to the longest item. They begin at every step,
 #: those of more than 8 steps at every eighth of their length.
@@ -57,7 +57,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def hashes_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def terms_of(words: list[bytes]) -> np.ndarray:
@@ -78,18 +78,56 @@ def _summed(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return parts.rdd.map(lambda r: np.frombuffer(r[0]).reshape(shape)).treeAggregate(zero, lambda a, b: a + b, lambda a, b: a + b, depth=3)
 
 
+@dataclass
+class TermRuns:
+    """The words of some texts in the order of their terms: every run holds one term."""
+
+    terms: np.ndarray
+    #: Where each passage starts among the words.
+    starts: np.ndarray
+    #: The passage of every word, in the order of terms.
+    passages: np.ndarray
+    #: The terms that occur, and where the run of each starts.
+    held: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray]) -> TermRuns:
+        terms = np.concatenate(texts)
+        ends = np.cumsum([len(t) for t in texts])
+        starts = np.concatenate([np.arange(end - len(t), end, PASSAGE_WORDS) for t, end in zip(texts, ends)])
+        passage = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(terms)))
+        order = np.argsort(terms, kind="stable")  # a radix sort, as terms have 16 bits
+        ordered = terms[order]
+        first = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
+        return cls(terms, starts, passage[order], ordered[first], first)
+
+
+def _term_runs(batches: Iterator[pd.DataFrame]) -> Iterator[TermRuns]:
+    """The packed terms of all texts with a word, in slices of about `WORDS_AT_ONCE` words."""
+    texts, size = [], 0
+    for batch in batches:
+        for packed in batch["terms"]:
+            if packed:
+                texts.append(np.frombuffer(packed, "<u2"))
+                size += len(texts[-1])
+            if size >= WORDS_AT_ONCE:
+                yield TermRuns.of(texts)
+                texts, size = [], 0
+    if texts:
+        yield TermRuns.of(texts)
+
+
 def passage_frequencies(packed: DataFrame) -> tuple[int, np.ndarray]:
     """The number of passages, and how many hold each term; `terms` has the packed terms of a text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(TERMS + 1)
-        for batch in batches:
-            for t in batch["terms"]:
-                terms = np.frombuffer(t, "<u2").astype(np.int64)
-                cells = np.sort(np.arange(len(terms)) // PASSAGE_WORDS * TERMS + terms)
-                first = np.diff(cells, prepend=-1) > 0
-                total[:TERMS] += np.bincount(cells[first] % TERMS, minlength=TERMS)
-                total[TERMS] += -(-len(terms) // PASSAGE_WORDS)
+        for runs in _term_runs(batches):
+            new = np.diff(runs.passages, prepend=-1) != 0
+            new[runs.first] = True
+            total[runs.held] += np.add.reduceat(new, runs.first, dtype=np.int64)
+            total[TERMS] += len(runs.starts)
         yield pd.DataFrame({"counts": [total.tobytes()]})
 
     found = _summed(packed.mapInPandas(count, "counts binary"), (TERMS + 1,))
@@ -103,8 +141,7 @@ def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
     and makes the sum orthonormal again. The leading directions found this way are what unrelated
     passages share, such as language, topic and boilerplate. Cosines within them would pair up
     whole topics, so the words are described by a Gaussian sketch of all other directions. The
-    vectors hold the squared inverse document frequency. A digest of the text draws the fitted
-    documents, so that a repeated task draws the same ones.
+    vectors hold the squared inverse document frequency.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -112,9 +149,6 @@ def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([terms_of(words_of(t)).astype("<u2").tobytes() for t in texts])
 
-    total = docs.count()
-    if total > FITTED_DOCUMENTS:
-        docs = docs.where(F.pmod(F.xxhash64(text), F.lit(total)) < FITTED_DOCUMENTS)
     coded = docs.where(F.col(text).isNotNull()).select(packed(text).alias("terms")).checkpoint()
     passages, holding = passage_frequencies(coded)
     idf = np.log((1 + passages) / (1 + holding)) ** 2
@@ -124,19 +158,10 @@ def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
 
         def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             weighted, out = sent.value, np.zeros((TERMS, thin.shape[1]))
-            for batch in batches:
-                for i in range(0, len(batch), 200):
-                    rows = [np.frombuffer(t, "<u2").astype(np.int64) for t in batch["terms"][i:i + 200] if t]
-                    if not rows:
-                        continue
-                    terms = np.concatenate(rows)
-                    sizes = np.concatenate([np.diff(np.append(np.arange(0, len(r), PASSAGE_WORDS), len(r))) for r in rows])
-                    starts = np.cumsum(sizes) - sizes
-                    norms = np.add.reduceat(idf[terms] ** 2, starts)
-                    product = np.repeat(np.add.reduceat(weighted[terms], starts) / np.maximum(norms, 1e-9)[:, None], sizes, axis=0)
-                    order = np.argsort(terms, kind="stable")
-                    held, first = np.unique(terms[order], return_index=True)
-                    out[held] += np.add.reduceat(product[order], first)
+            for runs in _term_runs(batches):
+                norms = np.add.reduceat(idf[runs.terms] ** 2, runs.starts)
+                product = np.add.reduceat(weighted.take(runs.terms, axis=0), runs.starts) / np.maximum(norms, 1e-9).astype(np.float32)[:, None]
+                out[runs.held] += np.add.reduceat(product.take(runs.passages, axis=0), runs.first)
             yield pd.DataFrame({"sums": [(out * idf[:, None]).tobytes()]})
 
         return _summed(coded.mapInPandas(part, "sums binary"), thin.shape)
@@ -173,7 +198,7 @@ def word_places(words: list[bytes]) -> dict[bytes, int]:
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
+    return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
 
 
 @dataclass
@@ -207,14 +232,15 @@ class BenchmarkItems:
             return []
         hashes = hashes_of(words)
         best = self._short_leaks(words, hashes)
-        sums = np.add.reduceat(latent[(hashes % np.uint64(TERMS)).astype(np.int64)], np.arange(0, len(words), STEP_WORDS), dtype=np.float64)
-        running = np.concatenate((np.zeros((1, RANK)), np.cumsum(sums, axis=0)))
+        sums = np.add.reduceat(latent.take((hashes % np.uint64(TERMS)).astype(np.int64), axis=0), np.arange(0, len(words), STEP_WORDS))
+        running = np.concatenate((np.zeros((1, RANK)), np.cumsum(sums, axis=0, dtype=np.float64)))
         for steps, own in self.scales:
             last = max(0, len(sums) - steps)
             starts = np.append(np.arange(0, last, max(1, steps // 8)), last)
-            windows = _unit(running[np.minimum(starts + steps, len(sums))] - running[starts]).astype(np.float32)
+            ends = np.minimum(starts + steps, len(sums))
+            windows = _unit((running.take(ends, axis=0) - running.take(starts, axis=0)).astype(np.float32))
             cosines = windows @ vectors[own].T
-            for i, k in zip(*np.nonzero(cosines >= MIN_COSINE)):
+            for i, k in zip(*np.divmod(np.flatnonzero(cosines >= MIN_COSINE), len(own))):
                 item, at = int(own[k]), int(starts[i])
                 found = self._check(item, words, at * STEP_WORDS, (at + steps) * STEP_WORDS)
                 if found and (item not in best or found["overlap"] > best[item]["overlap"]):

@@ -135,6 +135,18 @@ def test_all_documents_teach_the_latent_terms(spark):
     assert cosines[own].min() > 0.9999
 
 
+def test_passages_are_counted_over_every_document(spark, monkeypatch):
+    """The number of passages and of those that hold a term, over more rows than one slice takes."""
+    seen = []
+    count = decontamination.passage_frequencies
+    monkeypatch.setattr(decontamination, "passage_frequencies", lambda packed: seen.append(count(packed)) or seen[0])
+    texts = "concat_ws(' ', repeat('common ', 40), concat('only', pmod(id, 7)))"
+    decontamination.latent_terms(spark.range(25_000).selectExpr("id AS doc_id", f"{texts} AS text"))
+    passages, holding = seen[0]
+    common, rare = decontamination.terms_of([b"common", b"only3"])
+    assert (passages, holding[common], holding[rare]) == (50_000, 50_000, len(range(3, 25_000, 7)))
+
+
 def test_very_long_and_very_short_items_are_found(spark):
     """Made-up words; each item stands in one document."""
     draw = random.Random(10)
