@@ -100,3 +100,24 @@ def test_a_log_keeps_its_name_while_it_grows(spark, raw):
     assert log_identity(raw.filter(F.col("createdAt") < F.lit("2021-05-01").cast("timestamp_ntz"))) == name
     assert log_identity(raw.filter(F.col("record_id") > raw.agg(F.min("record_id")).first()[0])) != name
     assert log_identity(raw.limit(0)) == "empty"
+
+
+def test_scores_are_those_of_the_rows_known_by_then(spark, raw):
+    """Whether a wallet's rows are repeated in one task or spread, each date has the score of its rows so far."""
+    tx = normalize.clean_protocol_log(raw, ingest_date=True).persist()
+    dates = sorted(r[0] for r in tx.select("ingest_date").distinct().collect())
+    want = []
+    for day in dates[::max(1, len(dates) // 3)]:
+        arrived = tx.filter(F.col("ingest_date") == F.lit(day)).select("wallet").distinct()
+        known = tx.filter(F.col("ingest_date") <= F.lit(day)).join(arrived, "wallet", "left_semi")
+        want += [(r.wallet, day, r.final_score) for r in histories.rule_scores(known).collect()]
+    for most_repeated in (10**9, 20, 0):
+        got = {tuple(r) for r in histories.scores_as_of(tx, "ingest_date", most_repeated=most_repeated).collect()}
+        assert want and set(want) <= got
+
+
+def test_rows_are_shuffled_before_they_are_repeated(spark, raw):
+    tx = normalize.clean_protocol_log(raw, ingest_date=True)
+    plan = histories.scores_as_of(tx, "ingest_date")._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert "Exchange" not in above
