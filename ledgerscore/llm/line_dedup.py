@@ -36,7 +36,7 @@ INVERSE = pow(BASE, -1, 2**64)
 SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 #: Size of the filter of candidate lines; more lines make it less selective, never wrong.
 FILTER_BITS = 1 << 26
-WORDS_AT_ONCE = 300_000
+WORDS_AT_ONCE = 100_000
 
 
 @lru_cache(maxsize=4)
