@@ -34,6 +34,9 @@ PAIRS_PER_SHARD = 1_000_000
 #: Counts of pairs take two bytes: exact below this number, and in 1,024 steps for each doubling above it.
 EXACT_COUNTS = 1 << 15
 BEFORE_BITS = 40
+#: Words that are counted at once, unless one text is longer. Scoring holds more numbers for each word.
+WORDS_AT_ONCE = 1 << 20
+SCORED_AT_ONCE = 1 << 18
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -42,6 +45,12 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64), END)
 
 
+def slices(sizes: np.ndarray, words: int) -> Iterator[slice]:
+    """Texts of such numbers of words in order, in slices of about `words` words."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // words)) + 1
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
 def elias_fano(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     """A monotone sequence as packed low bits and a bitmap of high parts in unary code."""
     # With up to 56 low bits, every value's low bits lie within eight bytes.
@@ -137,8 +146,8 @@ class TrieShard:
 def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [tokens(t) for t in batch["text"]]
-        if texts:
-            words = np.concatenate(texts)
+        for part in slices(np.array([len(t) for t in texts]), WORDS_AT_ONCE) if texts else ():
+            words = np.concatenate(texts[part])
             before = np.concatenate(([END], words[:-1]))
             order = np.lexsort((before, words))
             words, before = words[order], before[order]
@@ -186,17 +195,25 @@ def score_documents(docs: DataFrame, training: DataFrame, text: str = "text") ->
         found = [tokens(t) for t in texts]
         sizes = np.array([len(t) for t in found])
         word = np.concatenate(found)
-        before = np.concatenate(([END], word[:-1]))
+        del found
         count, pair = np.zeros(len(word)), np.zeros(len(word))
-        home = word % shards
+        home = (word % shards).astype(np.int32)
         store, base = fs.FileSystem.from_uri(folder)
         for k in sorted(present):
-            at = np.flatnonzero(home == k)
             with store.open_input_file(f"{base}/trie/{k}") as f:
-                count[at], pair[at] = TrieShard(f.read()).lookup(word[at], before[at])
+                shard = TrieShard(f.read())
+            own = np.flatnonzero(home == k)
+            for start in range(0, len(own), SCORED_AT_ONCE):
+                at = own[start:start + SCORED_AT_ONCE]
+                # Every text ends in the same token, so the first word follows the last one.
+                count[at], pair[at] = shard.lookup(word[at], word[at - 1])
+        ends = np.cumsum(sizes)
+        return pd.concat([summed(sizes[part], *(x[ends[part][0] - sizes[part][0]:ends[part][-1]] for x in (count, pair))) for part in slices(sizes, SCORED_AT_ONCE)])
+
+    def summed(sizes: np.ndarray, count: np.ndarray, pair: np.ndarray) -> pd.DataFrame:
+        """The scores of some texts from the counts of their words."""
         plain = np.log10((count + 0.5) / (total + 0.5 * (vocabulary + 1)))
         own = (np.maximum(count - DISCOUNT, 0) + floor) / max(total, 1)
-        # Every text ends in the same token, so the first word follows the last one.
         known = np.roll(count, 1)
         share = PAIR_SHARE * known / (known + HALF_SHARE_COUNT)
         model = np.log10((1 - share) * own + share * pair / np.maximum(known, 1))

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from ledgerscore.llm import language_model as lm
 
@@ -64,3 +65,16 @@ def test_odd_rows(spark):
     assert [g.n_tokens for g in got] == [1, 1, 100_001, 3] and all(math.isfinite(g.score) for g in got)
     assert {r.lm.n_known for r in lm.score_documents(docs, docs.limit(0)).collect()} == {0}
     assert lm.score_documents(docs.limit(0), docs).count() == 0
+
+
+def test_scores_do_not_depend_on_how_many_words_are_counted_at_once(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(300)
+    want = {r.doc_id: r.lm for r in lm.score_documents(docs, docs).collect()}
+    assert [(s.start, s.stop) for s in lm.slices(np.array([3000, 5, 7, 1000]), 1000)] == [(0, 3), (3, 4)]
+    monkeypatch.setattr(lm, "WORDS_AT_ONCE", 1000)
+    monkeypatch.setattr(lm, "SCORED_AT_ONCE", 500)
+    cloudpickle.register_pickle_by_value(lm)  # else the workers would not see the smaller number
+    try:
+        assert {r.doc_id: r.lm for r in lm.score_documents(docs, docs).collect()} == want
+    finally:
+        cloudpickle.unregister_pickle_by_value(lm)
