@@ -231,6 +231,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
             t if n is None else "\n".join(line for i, line in enumerate(t.split("\n")) if i not in drop)
             for t, n in zip(texts, numbers) for drop in [set(() if n is None else n)]], dtype=object)
 
+    # A later filter on the text would otherwise be moved below this step, with a second copy of it.
+    rest = rest.asNondeterministic()
     joined = docs.select(*set_aside(docs), F.xxhash64(key, text).alias("_row")).join(gone, "_row", "left")
     given_text = f"given{docs.columns.index(text)}"
     return joined.withColumn(given_text, rest(given_text, "_gone")).select(

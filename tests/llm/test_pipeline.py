@@ -39,3 +39,10 @@ def test_other_columns_and_one_word_items_do_no_harm(spark, tmp_path):
     found = {r.doc_id: r for r in kept.collect()}
     assert len(found) >= 55
     assert all([r[n] for n in names] == list(rows[i][5:]) for i, r in found.items())
+
+
+def test_texts_lose_their_repeated_lines_in_one_pass(spark, odd):
+    """A filter on the shortened texts must not shorten them a second time, in further Python workers."""
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    plan = corpus_pipeline.drop_repeated_lines(spark, docs, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("ArrowEvalPython [rest(" in line for line in plan.splitlines()) == 1
