@@ -29,7 +29,7 @@ MIN_WORDS = 1
 #: Lines with fewer words are only removed as exact repeats: one word is too large a part of them.
 NEAR_WORDS = 10
 #: Columns with the keys of a line's halves.
-HALVES = ("first_longer", "last_longer", "first_shorter", "last_shorter")
+HALVES = ("first_half", "last_half", "other_half")
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 #: The bytes between words: ASCII white space.
@@ -101,13 +101,15 @@ class HashedLines:
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
 
     def half_keys(self) -> np.ndarray:
-        """Four keys per line: first and last half, as the longer and as the shorter one of a pair."""
-        keys = []
-        for longer in (self.count, self.count + 1):
-            half = longer // 2
-            for side, part in enumerate((self.span(self.start, self.start + half), self.span(self.end - (longer - half), self.end))):
-                keys.append((part + (2 * longer + side).astype(np.uint64)) * np.uint64(BASE))
-        return np.stack(keys)
+        """Three keys per line: its first and last half, and the one that differs if its partner is a word longer.
+
+        For a partner with one more word, the halves are those of that length: a line with an even number of
+        words then has the same first half and a longer last one, any other line the reverse.
+        """
+        half, even = self.count // 2, self.count % 2 == 0
+        first, last = self.span(self.start, self.start + half), self.span(self.start + half, self.end)
+        other = np.where(even, self.span(self.start + half - even, self.end), self.span(self.start, self.start + half + 1))
+        return np.stack([first, last + np.uint64(1), other + even.astype(np.uint64)]) * np.uint64(BASE)
 
     def variants(self, i: int) -> np.ndarray:
         """The hashes of line `i` without each of its words."""
@@ -191,17 +193,22 @@ def _near_lines(source: DataFrame, lines: DataFrame, firsts: DataFrame, folder:
                 })
 
     emitted = source.mapInPandas(emit, "row bigint, number bigint, line bigint, words string, variants array<bigint>")
+    # Documents that repeat key and text emit a line more than once. It is dropped where the join has brought it together.
     emitted.join(candidates.select("line", "place", F.col("place.row").alias("row"), F.col("place.number").alias("number")),
-                 ["line", "row", "number"]).select("line", "place", "words", "variants").write.parquet(f"{folder}/variants")
-    whole = spark.read.parquet(f"{folder}/variants").dropDuplicates(["line"])
-    own = whole.select("line", "place")
-    variants = whole.select("line", "place", F.posexplode("variants").alias("at", "variant"))
+                 ["line", "row", "number"]).dropDuplicates(["line", "row", "number"]).select(
+        "line", "place", "words", "variants").write.parquet(f"{folder}/variants")
+    whole = spark.read.parquet(f"{folder}/variants")
+    # Place 0 stands for the line itself. Most variants belong to one line only, so all else is left to the others.
+    variants = whole.select("line", F.posexplode(F.concat(F.array("line"), "variants")).alias("at", "variant"))
+    several = variants.groupBy("variant").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("variant")
+    variants.join(several, "variant").join(whole.select("line", "place"), "line").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
     # Lines that are equal without the word at one place are near each other: link all to the earliest.
-    earliest = variants.groupBy("variant", "at").agg(F.min(F.struct("place", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    replaced = variants.join(earliest, ["variant", "at"]).where("line != first.line").select("line", F.col("first.line").alias("other"))
+    earliest = shared.groupBy("variant", "at").agg(F.min(F.struct("place", "line")).alias("first"))
+    replaced = shared.join(earliest, ["variant", "at"]).where("line != first.line").select("line", F.col("first.line").alias("other"))
     # A line that equals another one without a word: the later of the two is linked to the earlier.
-    pairs = variants.join(own.select(F.col("line").alias("variant"), F.col("place").alias("short")), "variant")
+    pairs = shared.where("at > 0").join(shared.where("at = 0").select("variant", F.col("place").alias("short")), "variant")
     later = F.col("place") > F.col("short")
     inserted = pairs.select(F.when(later, F.col("line")).otherwise(F.col("variant")).alias("line"),
                             F.when(later, F.col("variant")).otherwise(F.col("line")).alias("other"))

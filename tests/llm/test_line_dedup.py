@@ -75,3 +75,13 @@ def test_columns_of_any_name_stay(spark):
     docs = spark.createDataFrame([(1, "a b\nc", "x", "y", "z"), (2, "a b\nd", "x", "y", "z")], "doc_id long, text string, _row string, _gone string, _doc string")
     got = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(1, "a b\nc", "x", "y", "z", 0), (2, "d", "x", "y", "z", 1)]
+
+
+def test_near_lines_share_one_of_three_halves():
+    for n in range(line_dedup.NEAR_WORDS, line_dedup.NEAR_WORDS + 8):
+        line = [f"w{i}" for i in range(n)]
+        for at in range(n):
+            others = [line[:at] + line[at + 1:], line[:at] + ["x"] + line[at + 1:], line[:at] + ["x"] + line[at:]]
+            keys = line_dedup.HashedLines([" ".join(words) for words in (line, *others)]).half_keys()
+            assert keys.shape == (3, 4)
+            assert all(set(keys[:, 0]) & set(keys[:, i]) for i in (1, 2, 3))
